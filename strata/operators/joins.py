@@ -9,7 +9,7 @@ tasks by salting the fact side and replicating only the hot dimension rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,17 +70,20 @@ def lookup_join(
     key: str,
     how: str = "left",
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-    hot_keys: Sequence | None = None,
+    hot_keys: Callable[[], Sequence] | None = None,
     salt_from: Sequence[str | Column] = (),
 ) -> DataFrame:
     """Join a dimension on ``key``: broadcast if provably small, else shuffle.
 
-    When the dimension is too large to broadcast and ``hot_keys`` are given,
-    the shuffle join is salted on those keys (see ``salted_join``). Adaptive
-    execution's skew-join handling covers hot keys nobody listed.
+    When the dimension is too large to broadcast and ``hot_keys`` is given
+    (a function, only called in that case), the shuffle join is salted on
+    the keys it returns (see ``salted_join``). Adaptive execution's
+    skew-join handling covers hot keys nobody listed.
     """
     if fits_broadcast(right, max_broadcast_rows):
         return left.join(F.broadcast(right), key, how)
-    if hot_keys and salt_from:
-        return salted_join(left, right, key, hot_keys, salt_from, how=how)
+    if hot_keys is not None and salt_from:
+        keys = hot_keys()
+        if keys:
+            return salted_join(left, right, key, keys, salt_from, how=how)
     return left.join(right, key, how)

@@ -16,8 +16,6 @@ reject sets are recovered with joins on the unique row ordinal or on the
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -145,13 +143,58 @@ def key_conflicts(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
     )
 
 
-@dataclass
 class Validated:
-    """Outcome of validating one table."""
+    """Outcome of validating one table.
 
-    valid: DataFrame
-    rejects: DataFrame
-    counts: DataFrame
+    ``valid`` is built at once; ``rejects`` and ``counts`` are planned only
+    when asked for, so jobs that need just the valid rows stay small.
+    """
+
+    def __init__(self, df: DataFrame, table_name: str, key: tuple[str, ...], critical: tuple[str, ...], ignore: tuple[str, ...]):
+        if key:
+            _require_key(df, key)
+        self._df = df
+        self._table_name = table_name
+        self._key = key
+        self._ignore = ignore
+        groups = first_copies(df, ignore)
+        self._tagged = groups.withColumn("_null", critical_null(groups, critical))
+        self._survivors = self._tagged.where(~F.col("_null")).drop("_null", _COPIES)
+        self.valid = first_per_key(self._survivors, key) if key else self._survivors
+
+    @property
+    def rejects(self) -> DataFrame:
+        """Rejected rows: all input columns plus ``reject_reason``."""
+        dup = duplicate_copies(self._df, self._ignore).withColumn(REASON, F.lit(DUPLICATES))
+        nulls = self._tagged.where(F.col("_null")).drop("_null", _COPIES).withColumn(REASON, F.lit(NULLS))
+        out = dup.unionByName(nulls)
+        if self._key:
+            pk = key_conflicts(self._survivors, self._key).drop("kept").withColumn(REASON, F.lit(DUPLICATE_PK))
+            out = out.unionByName(pk)
+        return out
+
+    @property
+    def counts(self) -> DataFrame:
+        """One row: table_name, valid_rows, duplicates, nulls, duplicate_pk.
+
+        Needs no joins: duplicates are the surplus copies per group, and key
+        conflicts come from per-key counts.
+        """
+        if self._key:
+            keystats = self._survivors.groupBy(*self._key).agg(F.count(F.lit(1)).alias("_n"))
+            key_counts = keystats.agg(
+                F.count(F.lit(1)).alias("valid_rows"),
+                F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias(DUPLICATE_PK),
+            )
+        else:
+            key_counts = self._survivors.agg(
+                F.count(F.lit(1)).alias("valid_rows"), F.lit(0).cast("bigint").alias(DUPLICATE_PK)
+            )
+        row_counts = self._tagged.agg(
+            F.coalesce(F.sum(F.col(_COPIES) - 1), F.lit(0)).cast("bigint").alias(DUPLICATES),
+            F.coalesce(F.sum(F.col("_null").cast("bigint")), F.lit(0)).alias(NULLS),
+        )
+        return _one_row(row_counts, key_counts, self._table_name)
 
 
 def validate(
@@ -161,47 +204,8 @@ def validate(
     critical: tuple[str, ...] = (),
     ignore: tuple[str, ...] = (),
 ) -> Validated:
-    """Run the three checks on ``df``.
-
-    Returns the valid rows, the rejected rows (all input columns plus
-    ``reject_reason``) and a one-row count summary: table_name, valid_rows,
-    duplicates, nulls, duplicate_pk. Counting needs no joins: duplicates are
-    the surplus copies per group, and key conflicts come from key counts.
-    """
-    if key:
-        _require_key(df, key)
-    groups = first_copies(df, ignore)
-    nullmask = critical_null(groups, critical)
-    tagged = groups.withColumn("_null", nullmask)
-    survivors = tagged.where(~F.col("_null")).drop("_null", _COPIES)
-
-    if key:
-        valid = first_per_key(survivors, key)
-        keystats = survivors.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-        key_counts = keystats.agg(
-            F.count(F.lit(1)).alias("valid_rows"),
-            F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias(DUPLICATE_PK),
-        )
-        pk_rejects = key_conflicts(survivors, key).drop("kept").withColumn(REASON, F.lit(DUPLICATE_PK))
-    else:
-        valid = survivors
-        key_counts = survivors.agg(
-            F.count(F.lit(1)).alias("valid_rows"), F.lit(0).cast("bigint").alias(DUPLICATE_PK)
-        )
-        pk_rejects = None
-
-    row_counts = tagged.agg(
-        F.coalesce(F.sum(F.col(_COPIES) - 1), F.lit(0)).cast("bigint").alias(DUPLICATES),
-        F.coalesce(F.sum(F.col("_null").cast("bigint")), F.lit(0)).alias(NULLS),
-    )
-    counts = _one_row(row_counts, key_counts, table_name)
-
-    dup_rejects = duplicate_copies(df, ignore).withColumn(REASON, F.lit(DUPLICATES))
-    null_rejects = tagged.where(F.col("_null")).drop("_null", _COPIES).withColumn(REASON, F.lit(NULLS))
-    rejects = dup_rejects.unionByName(null_rejects)
-    if pk_rejects is not None:
-        rejects = rejects.unionByName(pk_rejects)
-    return Validated(valid=valid, rejects=rejects, counts=counts)
+    """Run the three checks on ``df`` (see ``Validated``)."""
+    return Validated(df, table_name, key, critical, ignore)
 
 
 def _one_row(row_counts: DataFrame, key_counts: DataFrame, table_name: str) -> DataFrame:

@@ -125,7 +125,8 @@ def grouped_scan(
     if lag is not None:
         result[lag.output] = F.coalesce(F.col("_lg"), F.col("_pl"))
     out = out.withColumns(result)
-    helpers = [c for c in out.columns if c.startswith("_") and c not in df.columns]
+    outputs = set(result)
+    helpers = [c for c in out.columns if c.startswith("_") and c not in df.columns and c not in outputs]
     return out.drop(*helpers)
 
 

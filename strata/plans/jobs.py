@@ -582,3 +582,86 @@ def review_score_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
         _silver(spark, data_dir, "reviews", "order_items", "products", "translation")
     )
 
+
+
+# --------------------------------------------------------- warehouse schema
+
+
+def warehouse_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold tables conformed to the declared warehouse schemas: the column
+    names, positions and types that result."""
+    from strata.plans.warehouse import conform_gold
+
+    s = m.silver_tables(spark, data_dir)
+    rows = m.business_rows(m.sales_dataset(s), windows=False)
+    conformed = conform_gold(m.gold_tables(s, rows))
+    out = [
+        (name, field.name, i + 1, field.dataType.simpleString())
+        for name, df in conformed.items()
+        for i, field in enumerate(df.schema.fields)
+    ]
+    return spark.createDataFrame(out, "table_name string, column_name string, position int, spark_type string")
+
+
+# ------------------------------------------------- approximate and sampled
+
+SAMPLE_FRACTION = 0.01
+SAMPLE_SEED = 42
+
+
+def approx_kpi_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    from strata.operators.approx import approx_distinct
+
+    rows = _business(spark, data_dir, windows=False)
+    return approx_distinct(
+        rows,
+        ["customer_id", "order_id", "product_id", "seller_id"],
+        ["approx_customers", "approx_orders", "approx_products", "approx_sellers"],
+    )
+
+
+def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from strata.operators.approx import approx_quantiles
+
+    delivered = a.delivered_orders(_silver(spark, data_dir, "orders", "customers"))
+    return approx_quantiles(delivered, "customer_state", "delivery_days", [0.5, 0.9], ["p50", "p90"])
+
+
+def sample_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    from strata.operators.approx import bernoulli_sample
+
+    rows = _business(spark, data_dir, windows=False)
+    row_id = [*m.SALES_ORDINALS, "product_category_name_english"]
+    return bernoulli_sample(rows, SAMPLE_FRACTION, SAMPLE_SEED, row_id).select(*m.FACT_SALES_COLUMNS)
+
+
+def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    from strata.operators.approx import heavy_hitters
+
+    items = drop_lineage(_silver(spark, data_dir, "order_items")["order_items"])
+    return heavy_hitters(items.select("product_id"), "product_id", 0.01)
+
+
+ZIP_CLUSTERS = 20
+
+
+def zip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from strata.operators.cluster import kmeans_fixed_point
+
+    centroids = a.zip_centroids(m.dim_geolocation(_silver(spark, data_dir, "geolocation")))
+    out = kmeans_fixed_point(centroids, "zip_code_prefix", "lat", "lng", ZIP_CLUSTERS)
+    return out.select("zip_code_prefix", "cluster", "center_lat", "center_lng")
+
+
+def review_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from strata.models.predict import review_score_model as fit
+
+    s = _silver(spark, data_dir, "reviews", "orders", "order_items", "payments", "sellers", "customers")
+    return fit(s).predictions
+
+
+def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from strata.models.predict import late_delivery_model as fit
+
+    s = _silver(spark, data_dir, "orders", "order_items", "payments", "sellers", "customers")
+    return fit(s).predictions

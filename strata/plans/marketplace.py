@@ -222,10 +222,12 @@ def sales_dataset(s: Tables, salt_hot_keys: bool = True) -> DataFrame:
         .join(customers, "customer_id", "left")
     )
     salt = list(SALES_ORDINALS)
-    hot_products = frequent_keys(items, "product_id", HOT_KEY_SHARE) if salt_hot_keys else []
-    hot_sellers = frequent_keys(items, "seller_id", HOT_KEY_SHARE) if salt_hot_keys else []
-    df = lookup_join(df, products, "product_id", hot_keys=hot_products, salt_from=salt)
-    df = lookup_join(df, sellers, "seller_id", hot_keys=hot_sellers, salt_from=salt)
+
+    def hot(col: str):
+        return (lambda: frequent_keys(items, col, HOT_KEY_SHARE)) if salt_hot_keys else None
+
+    df = lookup_join(df, products, "product_id", hot_keys=hot("product_id"), salt_from=salt)
+    df = lookup_join(df, sellers, "seller_id", hot_keys=hot("seller_id"), salt_from=salt)
     df = lookup_join(df, translation, "product_category_name")
     return df.select(*SALES_COLUMNS, *SALES_ORDINALS)
 

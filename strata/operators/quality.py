@@ -119,9 +119,7 @@ def first_per_key(df: DataFrame, key: tuple[str, ...], keep: str = "first", orde
     others = [c for c in df.columns if c not in key]
     pick = F.min_by if keep == "first" else F.max_by
     row = pick(F.struct(*[F.col(c) for c in others]), F.col(order)).alias("_row")
-    return df.groupBy(*key).agg(row).select(*key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(
-        *df.columns
-    )
+    return df.groupBy(*key).agg(row).select(*[F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in df.columns])
 
 
 def key_conflicts(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
@@ -157,11 +155,16 @@ class Validated:
         self._table_name = table_name
         self._key = key
         self._ignore = ignore
-        groups = first_copies(df, ignore)
-        self._tagged = groups.withColumn("_null", critical_null(groups, critical))
-        self._survivors = self._tagged.where(~F.col("_null")).drop("_null", _COPIES)
+        self._groups = first_copies(df, ignore)
+        self._critical = critical
+        survivors = self._groups.where(~critical_null(self._groups, critical))
+        self._survivors = survivors.select(*df.columns)
         self.valid = first_per_key(self._survivors, key) if key else self._survivors
 
+    @property
+    def _tagged(self) -> DataFrame:
+        return self._groups.withColumn("_null", critical_null(self._groups, self._critical))
+
     @property
     def rejects(self) -> DataFrame:
         """Rejected rows: all input columns plus ``reject_reason``."""

@@ -54,6 +54,11 @@ PURCHASE_TIME_FEATURES = [
 ]
 
 DELIVERY_FEATURES = [
+    "status_delivered",
+    "status_canceled",
+    "status_unavailable",
+    "status_shipped",
+    "days_late_positive",
     "delivered",
     "delivery_days",
     "days_late",
@@ -65,6 +70,7 @@ DELIVERY_FEATURES = [
 def order_features(s: Tables) -> DataFrame:
     """One row per Silver order with purchase-time and delivery features."""
     o = drop_lineage(s["orders"])
+    status_col = F.col("order_status")
     purchase = F.col("order_purchase_timestamp")
     delivered = F.col("order_delivered_customer_date")
     estimated = F.col("order_estimated_delivery_date")
@@ -83,6 +89,11 @@ def order_features(s: Tables) -> DataFrame:
         F.hour(purchase).cast("double").alias("purchase_hour"),
         (F.timestamp_diff("MINUTE", purchase, F.col("order_approved_at")) / 60.0).alias("approval_hours"),
         (delivered > estimated).alias("late_label"),
+        *[
+            (F.lower(status_col) == status).cast("double").alias(f"status_{status}")
+            for status in ("delivered", "canceled", "unavailable", "shipped")
+        ],
+        F.greatest(elapsed_days(estimated, delivered), F.lit(0)).cast("double").alias("days_late_positive"),
     )
     out = base.join(order_items_summary(s), "order_id", "left").join(order_payments_summary(s), "order_id", "left")
     numeric = PURCHASE_TIME_FEATURES + DELIVERY_FEATURES

@@ -15,7 +15,7 @@ _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 _NUMBER = r"-?[0-9]+(\.[0-9]+)?"
 
 
-def _null_token(col: str) -> str:
+def null_token_sql(col: str) -> str:
     return f"CASE WHEN {col} IN ({_TOKENS}) THEN NULL ELSE {col} END"
 
 
@@ -28,8 +28,8 @@ def _number(col: str, sql_type: str) -> str:
     return f"CASE WHEN regexp_full_match({s}, '{_NUMBER}') THEN TRY_CAST({s} AS {sql_type}) END"
 
 
-def _tokens_all(cols: list[str]) -> str:
-    return ", ".join(f"{_null_token(c)} AS {c}" for c in cols)
+def tokens_sql(cols: list[str]) -> str:
+    return ", ".join(f"{null_token_sql(c)} AS {c}" for c in cols)
 
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"]
@@ -106,42 +106,21 @@ FROM shop_orders
 
 ORDERS_AS_STORED = f"SELECT {', '.join(ORDER_COLUMNS)} FROM shop_orders"
 
-CUSTOMERS_AS_STORED = f"SELECT {', '.join(CUSTOMER_COLUMNS)} FROM shop_customers"
-
-CUSTOMERS_AS_READ = f"SELECT {_tokens_all(CUSTOMER_COLUMNS)} FROM shop_customers"
-
-PRODUCTS_AS_READ = f"SELECT {_tokens_all(PRODUCT_COLUMNS)} FROM catalog_products"
-
-REVIEWS_AS_STORED = "SELECT * FROM order_reviews"
-
-REVIEWS_FROM_CSV = f"""
-SELECT {_null_token('review_id')} AS review_id, {_null_token('order_id')} AS order_id, review_score,
-       {", ".join(f"{_null_token(c)} AS {c}" for c in REVIEW_TEXT_COLUMNS[2:])}
-FROM order_reviews
-"""
-
-PAYMENTS_AS_STORED = "SELECT * FROM order_payments"
 
 CUSTOMERS_WITH_CRITICAL_NULLS = f"""
-SELECT *, 'nulls' AS reject_reason FROM ({CUSTOMERS_AS_READ}) c
+SELECT *, 'nulls' AS reject_reason FROM (SELECT {tokens_sql(CUSTOMER_COLUMNS)} FROM shop_customers) c
 WHERE {" OR ".join(f"{col} IS NULL" for col in CUSTOMER_COLUMNS)}
 """
 
 GEOLOCATION_EXTRA_COPIES = f"""
-WITH g AS (SELECT {_tokens_all(GEO_COLUMNS)} FROM zip_geo),
+WITH g AS (SELECT {tokens_sql(GEO_COLUMNS)} FROM zip_geo),
 n AS (SELECT {", ".join(GEO_COLUMNS)}, count(*) AS copies FROM g GROUP BY ALL)
 SELECT {", ".join(GEO_COLUMNS)}, 'duplicates' AS reject_reason
 FROM n, range(copies - 1)
 """
 
-CUSTOMERS_STRIPPED = f"SELECT {', '.join(f'{_strip(_null_token(c))} AS {c}' for c in CUSTOMER_COLUMNS)} FROM shop_customers"
-
-RENAMED_CUSTOMERS = CUSTOMERS_AS_STORED
+CUSTOMERS_STRIPPED = f"SELECT {', '.join(f'{_strip(null_token_sql(c))} AS {c}' for c in CUSTOMER_COLUMNS)} FROM shop_customers"
 
-MISSING_EXPECTED_COLUMNS = """
-SELECT 'customers' AS table_name, 'customer_state' AS missing_column
-UNION ALL SELECT 'orders', 'order_approved_at'
-"""
 
 SINK_PARQUET_COUNTS = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*)::BIGINT AS row_count FROM {t}"
@@ -177,7 +156,7 @@ WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND seller_id IS NOT NULL
 _SILVER_SELLERS = f"""
 SELECT DISTINCT {_strip('seller_id')} AS seller_id, {_strip('seller_city')} AS seller_city,
        {_strip('seller_state')} AS seller_state
-FROM (SELECT {_tokens_all(SELLER_COLUMNS)} FROM shop_sellers)
+FROM (SELECT {tokens_sql(SELLER_COLUMNS)} FROM shop_sellers)
 WHERE seller_id IS NOT NULL AND seller_city IS NOT NULL AND seller_state IS NOT NULL
 """
 
@@ -199,7 +178,7 @@ SELECT {_strip('geolocation_zip_code_prefix')} AS geolocation_zip_code_prefix,
        {_number('geolocation_lng', 'DOUBLE')} AS geolocation_lng,
        {_strip('geolocation_city')} AS geolocation_city,
        {_strip('geolocation_state')} AS geolocation_state
-FROM (SELECT DISTINCT {_tokens_all(GEO_COLUMNS)} FROM zip_geo)
+FROM (SELECT DISTINCT {tokens_sql(GEO_COLUMNS)} FROM zip_geo)
 WHERE geolocation_zip_code_prefix IS NOT NULL AND geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL
 """
 
@@ -215,16 +194,6 @@ WHERE geolocation_lat BETWEEN -35 AND 6 AND geolocation_lng BETWEEN -75 AND -33
 GROUP BY 1
 """
 
-RUN_RECORDS = """
-SELECT 'run-1' AS run_id, 'marketplace_etl' AS pipeline_name, TIMESTAMP '2024-01-01 08:00:00' AS start_time,
-       TIMESTAMP '2024-01-01 08:01:15.5' AS end_time, 75.5 AS duration_seconds, 'SUCCESS' AS status,
-       (SELECT count(*) FROM shop_customers)::BIGINT AS records_processed, 0::BIGINT AS records_rejected,
-       'dim_customer, kpi_summary' AS gold_tables_created
-UNION ALL
-SELECT 'run-2', 'marketplace_etl', TIMESTAMP '2024-01-01 09:00:00', TIMESTAMP '2024-01-01 09:00:03', 3.0, 'FAILED',
-       0, 0, ''
-"""
-
 
 def oracle_queries() -> dict[str, str]:
     """Job name -> reference SQL over views named after the raw exports."""
@@ -232,16 +201,7 @@ def oracle_queries() -> dict[str, str]:
         "extract_sources": EXTRACT_SOURCES_COUNTS,
         "add_lineage": ORDERS_WITH_LINEAGE,
         "drop_lineage": ORDERS_AS_STORED,
-        "standardize_columns": RENAMED_CUSTOMERS,
-        "check_schema": MISSING_EXPECTED_COLUMNS,
-        "scan_csv": CUSTOMERS_AS_READ,
-        "scan_json": ORDERS_AS_STORED,
-        "scan_xml": PRODUCTS_AS_READ,
-        "scan_jdbc": REVIEWS_AS_STORED,
-        "csv_to_jdbc": REVIEWS_FROM_CSV,
         "sink_parquet": SINK_PARQUET_COUNTS,
-        "sink_run_metadata": RUN_RECORDS,
-        "stream_restart_checkpoint": PAYMENTS_AS_STORED,
         "reject_critical_nulls": CUSTOMERS_WITH_CRITICAL_NULLS,
         "reject_duplicate_rows": GEOLOCATION_EXTRA_COPIES,
         "strip_strings": CUSTOMERS_STRIPPED,

@@ -42,7 +42,7 @@ def _norm(v):
 
 
 def _sort_key(row):
-    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
+    return repr(tuple(round(v, 6) if isinstance(v, float) else v for v in row))
 
 
 def _same(x, y) -> bool:

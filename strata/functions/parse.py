@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from strata.functions.text import strip
+from strata.functions.text import sql_name, sql_string, strip, strip_sql
 
 # 'YYYY-MM-DD', or 'YYYY-MM-DD hh:mm:ss' with ' ' or 'T' between date and
 # time, an optional fraction of up to six digits and an optional trailing 'Z'.
@@ -30,6 +30,8 @@ def parse_timestamp(col: Column | str) -> Column:
     Surrounding whitespace is ignored. A trailing 'Z' keeps the same wall
     time (no zone shift). Values already typed as timestamps pass through.
     """
+    if isinstance(col, str):
+        return F.expr(_timestamp_sql(sql_name(col)))
     s = strip(_col(col).cast("string"))
     date_part = F.regexp_extract(s, TIMESTAMP_PATTERN, 1)
     time_part = F.regexp_extract(s, TIMESTAMP_PATTERN, 2)
@@ -46,8 +48,24 @@ def parse_number(col: Column | str, data_type: str = "double") -> Column:
     Casting to a decimal rounds half away from zero; values too large for
     the target type become NULL.
     """
+    if isinstance(col, str):
+        return F.expr(_number_sql(sql_name(col), data_type))
     c = _col(col)
     s = strip(c.cast("string"))
     return F.when(s.rlike(NUMBER_PATTERN), s.try_cast(data_type)).otherwise(
         F.lit(None).cast(data_type)
     )
+
+
+def _timestamp_sql(expr: str) -> str:
+    s = strip_sql(f"CAST({expr} AS STRING)")
+    pat = sql_string(TIMESTAMP_PATTERN)
+    date_part = f"regexp_extract({s}, {pat}, 1)"
+    time_part = f"regexp_extract({s}, {pat}, 2)"
+    text = f"CASE WHEN {time_part} = '' THEN {date_part} ELSE concat_ws(' ', {date_part}, {time_part}) END"
+    return f"CASE WHEN {s} RLIKE {pat} THEN try_cast({text} AS TIMESTAMP_NTZ) END"
+
+
+def _number_sql(expr: str, data_type: str) -> str:
+    s = strip_sql(f"CAST({expr} AS STRING)")
+    return f"CASE WHEN {s} RLIKE {sql_string(NUMBER_PATTERN)} THEN try_cast({s} AS {data_type}) END"

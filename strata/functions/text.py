@@ -46,10 +46,43 @@ WHITESPACE = (
 )
 
 
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal, with non-printable characters
+    written as unicode escapes."""
+    out = []
+    for ch in text:
+        if ch in "'\\":
+            out.append("\\" + ch)
+        elif ch.isprintable() and not ch.isspace() or ch == " ":
+            out.append(ch)
+        else:
+            out.append(f"\\u{ord(ch):04x}")
+    return "'" + "".join(out) + "'"
+
+
+def sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+_TOKEN_LIST = ", ".join(sql_string(t) for t in MISSING_TOKENS)
+_WHITESPACE_SQL = sql_string(WHITESPACE)
+
+
 def null_if_missing(col: Column | str) -> Column:
-    """NULL where the value is exactly a missing-value token, else the value."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
+    """NULL where the value is exactly a missing-value token, else the value.
+
+    Built as one SQL expression, so a wide table costs one call per column
+    to plan instead of one per token.
+    """
+    if isinstance(col, str):
+        c = sql_name(col)
+        return F.expr(f"CASE WHEN {c} IN ({_TOKEN_LIST}) THEN CAST(NULL AS STRING) ELSE {c} END")
+    return F.when(col.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(col)
+
+
+def strip_sql(expr: str) -> str:
+    """SQL text of ``strip`` applied to the SQL expression ``expr``."""
+    return f"btrim({expr}, {_WHITESPACE_SQL})"
 
 
 def strip(col: Column | str) -> Column:
@@ -58,5 +91,6 @@ def strip(col: Column | str) -> Column:
     NULL stays NULL and '' stays ''. Spark's ``trim`` only removes spaces,
     so ``btrim`` with an explicit character set is used instead.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.btrim(c, F.lit(WHITESPACE))
+    if isinstance(col, str):
+        return F.expr(strip_sql(sql_name(col)))
+    return F.btrim(col, F.lit(WHITESPACE))

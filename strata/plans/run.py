@@ -21,6 +21,7 @@ from strata.plans import marketplace as m
 from strata.plans.contracts import CONTRACTS, GOLD_TABLES
 from strata.sinks.writers import (
     append_run_record,
+    run_concurrently,
     read_jdbc,
     run_record,
     write_jdbc,
@@ -101,10 +102,13 @@ def validation_layer(spark: SparkSession, layout: Layout) -> tuple[dict[str, m.V
     bronze = read_layer(spark, layout.bronze, CONTRACTS)
     warn_missing_columns(spark, bronze)
     results = m.validate_all(bronze)
-    rejected = 0
-    for name, res in results.items():
-        rejected += write_rejects(res.rejects, layout.path("rejects", name))
-    return results, rejected
+    written = run_concurrently(
+        {
+            name: (lambda res=res, name=name: write_rejects(res.rejects, layout.path("rejects", name)))
+            for name, res in results.items()
+        }
+    )
+    return results, sum(written.values())
 
 
 def silver_layer(results: dict[str, m.Validated], layout: Layout) -> dict[str, int]:
@@ -130,9 +134,12 @@ def warehouse_load(spark: SparkSession, layout: Layout) -> dict[str, int]:
     if not layout.warehouse_url:
         raise ValueError("no warehouse URL configured")
     gold = read_layer(spark, layout.gold, GOLD_TABLES)
-    return {
-        n: write_jdbc(df, layout.warehouse_url, n, layout.warehouse_properties) for n, df in gold.items()
-    }
+    return run_concurrently(
+        {
+            n: (lambda df=df, n=n: write_jdbc(df, layout.warehouse_url, n, layout.warehouse_properties))
+            for n, df in gold.items()
+        }
+    )
 
 
 def warehouse_tables(spark: SparkSession, layout: Layout) -> m.Tables:

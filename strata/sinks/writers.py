@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +33,30 @@ def write_parquet(df: DataFrame, path: str) -> int:
     return write_counted(df, lambda d: d.write.mode("overwrite").parquet(path))
 
 
+# Independent table writes submitted at once; Spark interleaves their tasks.
+CONCURRENT_WRITES = 4
+
+
+def run_concurrently(tasks: dict[str, Callable[[], int]], workers: int = CONCURRENT_WRITES) -> dict[str, int]:
+    """Run independent Spark actions from a few threads and collect results.
+
+    Each table of a layer is its own job; small tables leave most executor
+    slots idle, so submitting several jobs together keeps the cluster busy.
+    The first failure is raised after the others finish.
+    """
+    if len(tasks) <= 1 or workers <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def write_layer(tables: dict[str, DataFrame], root: str) -> dict[str, int]:
     """Write each table to ``root/<name>``, replacing the last run's data."""
-    return {name: write_parquet(df, f"{root.rstrip('/')}/{name}") for name, df in tables.items()}
+    base = root.rstrip("/")
+    return run_concurrently(
+        {name: (lambda df=df, name=name: write_parquet(df, f"{base}/{name}")) for name, df in tables.items()}
+    )
 
 
 CSV_WRITE_OPTIONS = {

@@ -211,3 +211,180 @@ def oracle_queries() -> dict[str, str]:
         "dim_geolocation": GEOLOCATION_DIMENSION,
         "zip_centroids": ZIP_CENTROIDS,
     }
+
+
+# --------------------------------------------------------------------------
+# Reference SQL for jobs that depend on file order. These expect every raw
+# view to carry the row's position in its file as an extra column ``_pos``
+# (DuckDB: read_parquet(..., file_row_number = true)).
+
+_TS_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?)?"
+
+
+def _timestamp(col: str) -> str:
+    s = _strip(col)
+    return (
+        f"CASE WHEN regexp_full_match({s}, '{_TS_PATTERN}') "
+        f"THEN TRY_CAST(replace(replace({s}, 'T', ' '), 'Z', '') AS TIMESTAMP) END"
+    )
+
+
+def _validated(view: str, cols: list[str], critical: list[str], key: str | None, tokens: bool) -> str:
+    """Distinct rows (first position kept), no critical NULL, first row per key."""
+    select = tokens_sql(cols) if tokens else ", ".join(cols)
+    not_null = " AND ".join(f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in ("payment_value", "review_score") else "") for c in critical)
+    qualify = f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY _pos) = 1" if key else ""
+    return f"""(SELECT * FROM (
+        SELECT {", ".join(cols)}, min(_pos) AS _pos
+        FROM (SELECT {select}, _pos FROM {view}) GROUP BY ALL
+    ) WHERE {not_null} {qualify})"""
+
+
+def silver_ctes() -> str:
+    """WITH-clause bodies for the nine Silver tables, each keeping ``_pos``."""
+    s = _strip
+    return f"""
+customers AS (
+  SELECT {s('customer_id')} AS customer_id, {s('customer_unique_id')} AS customer_unique_id,
+         {s('customer_zip_code_prefix')} AS customer_zip_code_prefix, {s('customer_city')} AS customer_city,
+         {s('customer_state')} AS customer_state, _pos
+  FROM {_validated('shop_customers', CUSTOMER_COLUMNS, CUSTOMER_COLUMNS, 'customer_id', True)}),
+orders AS (
+  SELECT {s('order_id')} AS order_id, {s('customer_id')} AS customer_id, {s('order_status')} AS order_status,
+         {_timestamp('order_purchase_timestamp')} AS order_purchase_timestamp,
+         {_timestamp('order_approved_at')} AS order_approved_at,
+         {_timestamp('order_delivered_carrier_date')} AS order_delivered_carrier_date,
+         {_timestamp('order_delivered_customer_date')} AS order_delivered_customer_date,
+         {_timestamp('order_estimated_delivery_date')} AS order_estimated_delivery_date, _pos
+  FROM {_validated('shop_orders', ORDER_COLUMNS, ['order_id', 'customer_id', 'order_status', 'order_purchase_timestamp'], 'order_id', False)}),
+items AS (
+  SELECT {s('order_id')} AS order_id, {s('order_item_id')} AS order_item_id, {s('product_id')} AS product_id,
+         {s('seller_id')} AS seller_id, {_number('price', 'DECIMAL(18,2)')} AS price,
+         {_number('freight_value', 'DECIMAL(18,2)')} AS freight_value, _pos
+  FROM {_validated('order_lines', ['order_id', 'order_item_id', 'product_id', 'seller_id', 'shipping_limit_date', 'price', 'freight_value'], ['order_id', 'product_id', 'seller_id', 'price', 'freight_value'], None, False)}),
+payments AS (
+  SELECT {s('order_id')} AS order_id, payment_sequential, {s('payment_type')} AS payment_type, payment_installments,
+         TRY_CAST(payment_value AS DECIMAL(18,2)) AS payment_value, _pos
+  FROM {_validated('order_payments', ['order_id', 'payment_sequential', 'payment_type', 'payment_installments', 'payment_value'], ['order_id', 'payment_type', 'payment_value'], None, False)}),
+reviews AS (
+  SELECT {s('review_id')} AS review_id, {s('order_id')} AS order_id, review_score,
+         {_timestamp('review_creation_date')} AS review_creation_date,
+         {_timestamp('review_answer_timestamp')} AS review_answer_timestamp, _pos
+  FROM {_validated('order_reviews', ['review_id', 'order_id', 'review_score', 'review_comment_title', 'review_comment_message', 'review_creation_date', 'review_answer_timestamp'], ['review_id', 'order_id', 'review_score'], 'review_id', False)}),
+products AS (
+  SELECT {s('product_id')} AS product_id, {s('product_category_name')} AS product_category_name,
+         {_number('product_weight_g', 'DOUBLE')} AS product_weight_g, {_number('product_length_cm', 'DOUBLE')} AS product_length_cm,
+         {_number('product_height_cm', 'DOUBLE')} AS product_height_cm, {_number('product_width_cm', 'DOUBLE')} AS product_width_cm, _pos
+  FROM {_validated('catalog_products', PRODUCT_COLUMNS, ['product_id'], 'product_id', True)}),
+translation AS (
+  SELECT {s('product_category_name')} AS product_category_name,
+         {s('product_category_name_english')} AS product_category_name_english, _pos
+  FROM {_validated('category_names', ['product_category_name', 'product_category_name_english'], ['product_category_name', 'product_category_name_english'], None, True)}),
+sellers AS (
+  SELECT {s('seller_id')} AS seller_id, {s('seller_city')} AS seller_city, {s('seller_state')} AS seller_state, _pos
+  FROM {_validated('shop_sellers', SELLER_COLUMNS, ['seller_id', 'seller_city', 'seller_state'], 'seller_id', True)}),
+sales AS (
+  SELECT o.order_id, o.customer_id, o.order_status, o.order_purchase_timestamp, o.order_delivered_customer_date,
+         c.customer_unique_id, c.customer_city, c.customer_state,
+         i.order_item_id, i.product_id, i.seller_id, i.price, i.freight_value,
+         p.payment_sequential, p.payment_type, p.payment_value, r.review_id, r.review_score,
+         pr.product_category_name, t.product_category_name_english, se.seller_city, se.seller_state,
+         CAST(i.price + i.freight_value AS DECIMAL(18,2)) AS total_sale,
+         floor(date_diff('microsecond', o.order_purchase_timestamp, o.order_delivered_customer_date) / 86400000000.0)::BIGINT AS delivery_days,
+         o._pos AS po, i._pos AS pi, p._pos AS pp, r._pos AS pr_pos
+  FROM orders o
+  LEFT JOIN items i ON i.order_id = o.order_id
+  LEFT JOIN payments p ON p.order_id = o.order_id
+  LEFT JOIN reviews r ON r.order_id = o.order_id
+  LEFT JOIN customers c ON c.customer_id = o.customer_id
+  LEFT JOIN products pr ON pr.product_id = i.product_id
+  LEFT JOIN sellers se ON se.seller_id = i.seller_id
+  LEFT JOIN translation t ON t.product_category_name = pr.product_category_name)
+"""
+
+
+_SOURCE_ORDER = "po, pi NULLS FIRST, pp NULLS FIRST, pr_pos NULLS FIRST"
+
+KPI_SUMMARY_IN_FILE_ORDER = f"""WITH {silver_ctes()}
+SELECT count(DISTINCT customer_id)::BIGINT AS total_customers, count(DISTINCT order_id)::BIGINT AS total_orders,
+       count(DISTINCT product_id)::BIGINT AS total_products, count(DISTINCT seller_id)::BIGINT AS total_sellers,
+       CAST(coalesce(sum(total_sale), 0) AS DECIMAL(28,2)) AS total_revenue,
+       sum(total_sale)::DOUBLE / nullif(count(total_sale), 0) AS average_order_value,
+       sum(review_score) / nullif(count(review_score), 0) AS average_review_score
+FROM sales"""
+
+REVENUE_MART_IN_FILE_ORDER = f"""WITH {silver_ctes()}
+SELECT customer_state, count(*)::BIGINT AS total_orders, CAST(coalesce(sum(total_sale), 0) AS DECIMAL(28,2)) AS total_revenue,
+       sum(total_sale)::DOUBLE / nullif(count(total_sale), 0) AS average_order_value
+FROM sales WHERE customer_state IS NOT NULL GROUP BY customer_state"""
+
+RUNNING_CUSTOMER_SALES_IN_FILE_ORDER = f"""WITH {silver_ctes()}
+SELECT order_id, order_item_id, payment_sequential, review_id, customer_id,
+       row_number() OVER w::INTEGER AS customer_order_rank,
+       CASE WHEN total_sale IS NOT NULL THEN CAST(sum(coalesce(total_sale, 0)) OVER w AS DECIMAL(28,2)) END AS running_customer_sales
+FROM sales
+WINDOW w AS (PARTITION BY customer_id ORDER BY {_SOURCE_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+CUSTOMER_HISTORY_IN_FILE_ORDER = f"""WITH {silver_ctes()}
+SELECT customer_id, customer_unique_id, customer_city, customer_state, order_purchase_timestamp,
+       order_purchase_timestamp AS effective_start_date,
+       row_number() OVER w::INTEGER AS version,
+       lead(order_purchase_timestamp) OVER w AS effective_end_date,
+       row_number() OVER w = count(*) OVER (PARTITION BY customer_id) OR lead(order_purchase_timestamp) OVER w IS NULL AS is_current
+FROM sales
+WINDOW w AS (PARTITION BY customer_id ORDER BY order_purchase_timestamp NULLS LAST, {_SOURCE_ORDER})"""
+
+DIM_CUSTOMER_IN_FILE_ORDER = f"""WITH {silver_ctes()}
+SELECT customer_id, customer_unique_id, customer_city, customer_state FROM sales
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY po DESC, pi DESC NULLS LAST, pp DESC NULLS LAST, pr_pos DESC NULLS LAST) = 1"""
+
+DIM_PRODUCT_IN_FILE_ORDER = f"""WITH {silver_ctes()}
+SELECT p.product_id, p.product_category_name, t.product_category_name_english,
+       p.product_weight_g, p.product_length_cm, p.product_height_cm, p.product_width_cm
+FROM products p LEFT JOIN (
+  SELECT * FROM translation QUALIFY row_number() OVER (PARTITION BY product_category_name ORDER BY _pos) = 1
+) t ON t.product_category_name = p.product_category_name"""
+
+FACT_REVIEWS_IN_FILE_ORDER = f"""WITH {silver_ctes()}
+SELECT DISTINCT review_id, order_id, review_score, review_creation_date, review_answer_timestamp FROM reviews"""
+
+DIM_DATE_IN_FILE_ORDER = f"""WITH {silver_ctes()}
+SELECT DISTINCT order_purchase_timestamp AS date, year(order_purchase_timestamp)::INTEGER AS order_year,
+       month(order_purchase_timestamp)::INTEGER AS order_month, day(order_purchase_timestamp)::INTEGER AS day,
+       monthname(order_purchase_timestamp) AS month_name, quarter(order_purchase_timestamp)::INTEGER AS quarter,
+       year(order_purchase_timestamp)::INTEGER AS year, dayname(order_purchase_timestamp) AS weekday
+FROM sales"""
+
+DELIVERY_PERFORMANCE_IN_FILE_ORDER = f"""WITH {silver_ctes()}, d AS (
+  SELECT c.customer_state, o.order_delivered_customer_date > o.order_estimated_delivery_date AS late,
+         floor(date_diff('microsecond', o.order_purchase_timestamp, o.order_delivered_customer_date) / 86400000000.0) AS days
+  FROM orders o JOIN customers c ON c.customer_id = o.customer_id
+  WHERE lower(o.order_status) = 'delivered' AND o.order_delivered_customer_date IS NOT NULL AND c.customer_state IS NOT NULL)
+SELECT customer_state, count(*)::BIGINT AS delivered_orders, count_if(late)::BIGINT AS late_orders,
+       count_if(late) / count(*) AS late_share, sum(days)::DOUBLE / nullif(count(days), 0) AS avg_delivery_days
+FROM d GROUP BY customer_state"""
+
+REPEAT_CUSTOMERS_IN_FILE_ORDER = f"""WITH {silver_ctes()}
+SELECT c.customer_unique_id, count(DISTINCT o.customer_id)::BIGINT AS accounts, count(DISTINCT o.order_id)::BIGINT AS orders,
+       min(o.order_purchase_timestamp) AS first_purchase, max(o.order_purchase_timestamp) AS last_purchase
+FROM orders o JOIN customers c ON c.customer_id = o.customer_id GROUP BY c.customer_unique_id"""
+
+DEDUPE_LAST_ORDER_IN_FILE_ORDER = f"""
+SELECT {", ".join(ORDER_COLUMNS)} FROM shop_orders
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _pos DESC) = 1"""
+
+def ordered_queries() -> dict[str, str]:
+    """Job name -> reference SQL that needs ``_pos`` on the raw views."""
+    return {
+        "kpi_summary": KPI_SUMMARY_IN_FILE_ORDER,
+        "revenue_mart": REVENUE_MART_IN_FILE_ORDER,
+        "running_customer_sales": RUNNING_CUSTOMER_SALES_IN_FILE_ORDER,
+        "dim_customer_history": CUSTOMER_HISTORY_IN_FILE_ORDER,
+        "dim_customer": DIM_CUSTOMER_IN_FILE_ORDER,
+        "dim_product": DIM_PRODUCT_IN_FILE_ORDER,
+        "fact_reviews": FACT_REVIEWS_IN_FILE_ORDER,
+        "dim_date": DIM_DATE_IN_FILE_ORDER,
+        "delivery_performance_by_state": DELIVERY_PERFORMANCE_IN_FILE_ORDER,
+        "repeat_customers": REPEAT_CUSTOMERS_IN_FILE_ORDER,
+        "dedupe_by_key": DEDUPE_LAST_ORDER_IN_FILE_ORDER,
+    }

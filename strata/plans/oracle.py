@@ -210,6 +210,7 @@ def oracle_queries() -> dict[str, str]:
         "dim_seller": SELLER_DIMENSION,
         "dim_geolocation": GEOLOCATION_DIMENSION,
         "zip_centroids": ZIP_CENTROIDS,
+        **position_free_extra(),
     }
 
 
@@ -387,4 +388,232 @@ def ordered_queries() -> dict[str, str]:
         "delivery_performance_by_state": DELIVERY_PERFORMANCE_IN_FILE_ORDER,
         "repeat_customers": REPEAT_CUSTOMERS_IN_FILE_ORDER,
         "dedupe_by_key": DEDUPE_LAST_ORDER_IN_FILE_ORDER,
+        **ordered_extra(),
+    }
+
+
+# Position-free reference SQL for per-row parsing and the product lookup.
+
+COERCED_ORDER_TIMES = f"""
+SELECT order_id, {_timestamp('order_purchase_timestamp')} AS order_purchase_timestamp,
+       {_timestamp('order_approved_at')} AS order_approved_at,
+       {_timestamp('order_delivered_carrier_date')} AS order_delivered_carrier_date,
+       {_timestamp('order_delivered_customer_date')} AS order_delivered_customer_date,
+       {_timestamp('order_estimated_delivery_date')} AS order_estimated_delivery_date
+FROM shop_orders"""
+
+COERCED_ITEM_MONEY = f"""
+SELECT order_id, order_item_id, {_number('price', 'DECIMAL(18,2)')} AS price,
+       {_number('freight_value', 'DECIMAL(18,2)')} AS freight_value
+FROM order_lines"""
+
+# Rows equal in product_id are copies, so distinct rows are the valid products.
+PRODUCTS_WITH_ENGLISH_NAMES = f"""
+WITH p AS (
+  SELECT DISTINCT {_strip('product_id')} AS product_id, {_strip('product_category_name')} AS product_category_name
+  FROM (SELECT DISTINCT {tokens_sql(PRODUCT_COLUMNS)} FROM catalog_products) WHERE product_id IS NOT NULL),
+t AS (
+  SELECT {_strip('product_category_name')} AS product_category_name,
+         {_strip('product_category_name_english')} AS product_category_name_english
+  FROM (SELECT DISTINCT {tokens_sql(['product_category_name', 'product_category_name_english'])} FROM category_names)
+  WHERE product_category_name IS NOT NULL AND product_category_name_english IS NOT NULL)
+SELECT p.product_id, p.product_category_name, t.product_category_name_english
+FROM p LEFT JOIN t ON t.product_category_name = p.product_category_name"""
+
+
+def position_free_extra() -> dict[str, str]:
+    return {
+        "coerce_timestamps": COERCED_ORDER_TIMES,
+        "coerce_numerics": COERCED_ITEM_MONEY,
+        "join_product_translation": PRODUCTS_WITH_ENGLISH_NAMES,
+    }
+
+
+# More reference SQL over positioned views.
+
+_KEYS = "order_id, order_item_id, payment_sequential, review_id"
+
+
+def _with(body: str) -> str:
+    return f"WITH {silver_ctes()}\n{body}"
+
+
+SALES_DATASET_IN_FILE_ORDER = _with(
+    "SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_delivered_customer_date, "
+    "customer_unique_id, customer_city, customer_state, order_item_id, product_id, seller_id, price, freight_value, "
+    "payment_sequential, payment_type, payment_value, review_id, review_score, product_category_name, "
+    "product_category_name_english, seller_city, seller_state FROM sales"
+)
+
+FACT_SALES_IN_FILE_ORDER = _with(
+    "SELECT order_id, customer_id, product_id, seller_id, payment_type, payment_value, price, freight_value, "
+    "total_sale, review_score, order_purchase_timestamp, delivery_days FROM sales"
+)
+
+TOTAL_SALE_IN_FILE_ORDER = _with(f"SELECT {_KEYS}, price, freight_value, total_sale FROM sales")
+
+BUSINESS_ROWS_IN_FILE_ORDER = _with(
+    f"""SELECT order_id, customer_id, product_id, payment_type, review_id, total_sale,
+       year(order_purchase_timestamp)::INTEGER AS order_year, month(order_purchase_timestamp)::INTEGER AS order_month,
+       delivery_days, row_number() OVER w::INTEGER AS customer_order_rank,
+       CASE WHEN total_sale IS NOT NULL THEN CAST(sum(coalesce(total_sale, 0)) OVER w AS DECIMAL(28,2)) END AS running_customer_sales
+FROM sales
+WINDOW w AS (PARTITION BY customer_id ORDER BY {_SOURCE_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+)
+
+CUSTOMER_ORDER_RANK_IN_FILE_ORDER = _with(
+    f"""SELECT {_KEYS}, customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY {_SOURCE_ORDER})::INTEGER AS customer_order_rank
+FROM sales"""
+)
+
+_VERSION_WINDOW = f"PARTITION BY customer_id ORDER BY order_purchase_timestamp NULLS LAST, {_SOURCE_ORDER}"
+
+VERSION_NUMBER_IN_FILE_ORDER = _with(
+    f"""SELECT {_KEYS}, customer_id, order_purchase_timestamp, row_number() OVER ({_VERSION_WINDOW})::INTEGER AS version
+FROM sales"""
+)
+
+EFFECTIVE_RANGE_IN_FILE_ORDER = _with(
+    f"""SELECT {_KEYS}, customer_id, row_number() OVER w::INTEGER AS version,
+       order_purchase_timestamp AS effective_start_date, lead(order_purchase_timestamp) OVER w AS effective_end_date,
+       lead(order_purchase_timestamp) OVER w IS NULL AS is_current
+FROM sales WINDOW w AS ({_VERSION_WINDOW})"""
+)
+
+JOIN_CUSTOMERS_IN_FILE_ORDER = _with(
+    "SELECT o.order_id, o.customer_id, c.customer_unique_id, c.customer_city, c.customer_state "
+    "FROM orders o LEFT JOIN customers c ON c.customer_id = o.customer_id"
+)
+
+_ORDERS_ITEMS = "orders o LEFT JOIN items i ON i.order_id = o.order_id"
+
+JOIN_ITEMS_IN_FILE_ORDER = _with(
+    f"SELECT o.order_id, i.order_item_id, i.product_id, i.seller_id, i.price, i.freight_value FROM {_ORDERS_ITEMS}"
+)
+
+JOIN_PAYMENTS_IN_FILE_ORDER = _with(
+    f"SELECT o.order_id, i.order_item_id, p.payment_sequential, p.payment_type, p.payment_value "
+    f"FROM {_ORDERS_ITEMS} LEFT JOIN payments p ON p.order_id = o.order_id"
+)
+
+JOIN_REVIEWS_IN_FILE_ORDER = _with(
+    f"SELECT o.order_id, i.order_item_id, p.payment_sequential, r.review_id, r.review_score "
+    f"FROM {_ORDERS_ITEMS} LEFT JOIN payments p ON p.order_id = o.order_id LEFT JOIN reviews r ON r.order_id = o.order_id"
+)
+
+JOIN_PRODUCTS_IN_FILE_ORDER = _with(
+    f"SELECT o.order_id, i.order_item_id, i.product_id, pr.product_category_name, pr.product_weight_g "
+    f"FROM {_ORDERS_ITEMS} LEFT JOIN products pr ON pr.product_id = i.product_id"
+)
+
+JOIN_SELLERS_IN_FILE_ORDER = _with(
+    f"SELECT o.order_id, i.order_item_id, i.seller_id, s.seller_city, s.seller_state "
+    f"FROM {_ORDERS_ITEMS} LEFT JOIN sellers s ON s.seller_id = i.seller_id"
+)
+
+JOIN_TRANSLATION_IN_FILE_ORDER = _with(
+    f"SELECT o.order_id, i.order_item_id, pr.product_category_name, t.product_category_name_english "
+    f"FROM {_ORDERS_ITEMS} LEFT JOIN products pr ON pr.product_id = i.product_id "
+    f"LEFT JOIN translation t ON t.product_category_name = pr.product_category_name"
+)
+
+ORDER_YEAR_MONTH_IN_FILE_ORDER = _with(
+    "SELECT order_id, year(order_purchase_timestamp)::INTEGER AS order_year, "
+    "month(order_purchase_timestamp)::INTEGER AS order_month FROM orders"
+)
+
+DELIVERY_DAYS_IN_FILE_ORDER = _with(
+    "SELECT order_id, floor(date_diff('microsecond', order_purchase_timestamp, order_delivered_customer_date) "
+    "/ 86400000000.0)::BIGINT AS delivery_days FROM orders"
+)
+
+CALENDAR_ATTRIBUTES_IN_FILE_ORDER = _with(
+    """SELECT DISTINCT order_purchase_timestamp AS date, day(order_purchase_timestamp)::INTEGER AS day,
+       monthname(order_purchase_timestamp) AS month_name, quarter(order_purchase_timestamp)::INTEGER AS quarter,
+       year(order_purchase_timestamp)::INTEGER AS year, dayname(order_purchase_timestamp) AS weekday FROM orders"""
+)
+
+DISTINCT_ADDRESSES_IN_FILE_ORDER = _with(
+    "SELECT DISTINCT customer_zip_code_prefix, customer_city, customer_state FROM customers"
+)
+
+CATEGORY_REVENUE_IN_FILE_ORDER = _with(
+    """SELECT pr.product_category_name, year(o.order_purchase_timestamp)::INTEGER AS order_year,
+       month(o.order_purchase_timestamp)::INTEGER AS order_month, count(*)::BIGINT AS item_lines,
+       CAST(coalesce(sum(i.price), 0) AS DECIMAL(28,2)) AS item_revenue
+FROM items i JOIN orders o ON o.order_id = i.order_id LEFT JOIN products pr ON pr.product_id = i.product_id
+WHERE o.order_purchase_timestamp IS NOT NULL GROUP BY ALL"""
+)
+
+REVIEW_SCORE_BY_CATEGORY_IN_FILE_ORDER = _with(
+    """, dp AS (
+  SELECT p.product_id, t.product_category_name_english FROM products p LEFT JOIN (
+    SELECT * FROM translation QUALIFY row_number() OVER (PARTITION BY product_category_name ORDER BY _pos) = 1
+  ) t ON t.product_category_name = p.product_category_name),
+pairs AS (SELECT r.review_score, x.product_id FROM reviews r JOIN (SELECT DISTINCT order_id, product_id FROM items) x
+          ON x.order_id = r.order_id)
+SELECT dp.product_category_name_english, count(*)::BIGINT AS reviews, avg(review_score) AS avg_score,
+       count_if(review_score <= 2) / count(*) AS low_share
+FROM pairs LEFT JOIN dp ON dp.product_id = pairs.product_id GROUP BY 1"""
+)
+
+TOP_SELLERS_IN_FILE_ORDER = _with(
+    """SELECT se.seller_state, row_number() OVER (PARTITION BY se.seller_state ORDER BY r.item_revenue DESC, r.seller_id)::INTEGER AS rank,
+       r.seller_id, r.item_revenue
+FROM (SELECT seller_id, CAST(coalesce(sum(price), 0) AS DECIMAL(28,2)) AS item_revenue FROM items GROUP BY seller_id) r
+JOIN sellers se ON se.seller_id = r.seller_id WHERE se.seller_state IS NOT NULL
+QUALIFY rank <= 10"""
+)
+
+SORTED_SELLERS_IN_FILE_ORDER = _with(
+    """SELECT seller_id, seller_city, seller_state,
+       row_number() OVER (ORDER BY seller_state NULLS LAST, seller_city NULLS LAST, seller_id NULLS LAST)::BIGINT AS position
+FROM sellers"""
+)
+
+ADDRESS_HISTORY_IN_FILE_ORDER = f"""
+WITH c AS (
+  SELECT {_strip(null_token_sql('customer_id'))} AS customer_id,
+         {_strip(null_token_sql('customer_zip_code_prefix'))} AS customer_zip_code_prefix,
+         {_strip(null_token_sql('customer_city'))} AS customer_city,
+         {_strip(null_token_sql('customer_state'))} AS customer_state, _pos
+  FROM shop_customers),
+flagged AS (
+  SELECT *, lag(struct_pack(customer_zip_code_prefix, customer_city, customer_state)) OVER w AS prev,
+         row_number() OVER w AS rn
+  FROM c WINDOW w AS (PARTITION BY customer_id ORDER BY _pos)),
+changes AS (
+  SELECT * FROM flagged
+  WHERE rn = 1 OR prev IS DISTINCT FROM struct_pack(customer_zip_code_prefix, customer_city, customer_state))
+SELECT customer_id, row_number() OVER w::INTEGER AS version, customer_zip_code_prefix, customer_city, customer_state,
+       lead(_pos) OVER w IS NULL AS is_current
+FROM changes WINDOW w AS (PARTITION BY customer_id ORDER BY _pos)"""
+
+
+def ordered_extra() -> dict[str, str]:
+    return {
+        "sales_dataset": SALES_DATASET_IN_FILE_ORDER,
+        "fact_sales": FACT_SALES_IN_FILE_ORDER,
+        "total_sale": TOTAL_SALE_IN_FILE_ORDER,
+        "business_layer": BUSINESS_ROWS_IN_FILE_ORDER,
+        "customer_order_rank": CUSTOMER_ORDER_RANK_IN_FILE_ORDER,
+        "version_number": VERSION_NUMBER_IN_FILE_ORDER,
+        "effective_range": EFFECTIVE_RANGE_IN_FILE_ORDER,
+        "join_customers": JOIN_CUSTOMERS_IN_FILE_ORDER,
+        "join_items": JOIN_ITEMS_IN_FILE_ORDER,
+        "join_payments": JOIN_PAYMENTS_IN_FILE_ORDER,
+        "join_reviews": JOIN_REVIEWS_IN_FILE_ORDER,
+        "join_products": JOIN_PRODUCTS_IN_FILE_ORDER,
+        "join_sellers": JOIN_SELLERS_IN_FILE_ORDER,
+        "join_translation": JOIN_TRANSLATION_IN_FILE_ORDER,
+        "order_year_month": ORDER_YEAR_MONTH_IN_FILE_ORDER,
+        "delivery_days": DELIVERY_DAYS_IN_FILE_ORDER,
+        "calendar_attributes": CALENDAR_ATTRIBUTES_IN_FILE_ORDER,
+        "distinct_rows": DISTINCT_ADDRESSES_IN_FILE_ORDER,
+        "category_revenue_by_month": CATEGORY_REVENUE_IN_FILE_ORDER,
+        "review_score_by_category": REVIEW_SCORE_BY_CATEGORY_IN_FILE_ORDER,
+        "top_sellers_by_state": TOP_SELLERS_IN_FILE_ORDER,
+        "sort_rows": SORTED_SELLERS_IN_FILE_ORDER,
+        "customer_address_history": ADDRESS_HISTORY_IN_FILE_ORDER,
+        "incremental_order_upsert": DEDUPE_LAST_ORDER_IN_FILE_ORDER,
     }

@@ -185,3 +185,20 @@ def test_salted_join_equals_plain_join(spark):
     assert sorted(tuple(r) for r in salted.select("id", "name").collect()) == plain
     looked = lookup_join(facts, dims, "key", max_broadcast_rows=2, hot_keys=lambda: ["hot"], salt_from=["id"])
     assert sorted(tuple(r) for r in looked.select("id", "name").collect()) == plain
+
+
+def test_multi_file_ordinal_follows_file_order(spark, tmp_path):
+    from strata.sources.tables import read_parquet
+
+    # Made-up rows spread over several files, numbered in write order.
+    folder = str(tmp_path / "multi")
+    spark.range(0, 1000, 1, 4).withColumn("v", F.col("id") * 2).write.parquet(folder)
+    df = read_parquet(spark, folder)
+    pos = file_positions(df).select("id", "_pos").toPandas()
+    files = sorted(spark.read.parquet(folder).select(F.col("_metadata.file_path")).distinct().toPandas()["file_path"])
+    by_file = spark.read.parquet(folder).select("id", F.col("_metadata.file_path").alias("p"), F.col("_metadata.row_index").alias("r")).toPandas()
+    by_file["rank"] = by_file["p"].map({p: i for i, p in enumerate(files)})
+    expected = by_file.sort_values(["rank", "r"]).reset_index(drop=True)
+    got = pos.sort_values("_pos").reset_index(drop=True)
+    assert list(got["id"]) == list(expected["id"])
+    assert list(got["_pos"]) == list(range(1000))

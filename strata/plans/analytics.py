@@ -188,3 +188,55 @@ def review_score_by_category(s: Tables) -> DataFrame:
         F.try_divide(F.sum("_sum"), F.sum("_scored").cast("double")).alias("avg_score"),
         F.try_divide(F.sum("_low").cast("double"), F.sum("_n").cast("double")).alias("low_share"),
     )
+
+
+def seller_delivery_sla(s: Tables) -> DataFrame:
+    """Per seller: delivered orders it shipped in, how many arrived after the
+    estimated date, that share, and mean days late among late ones.
+
+    An order counts once per seller even with several of its items; orders
+    are matched to sellers through distinct (order, seller) pairs, which are
+    bounded by the item lines, before the per-seller aggregation.
+    """
+    orders = drop_lineage(s["orders"])
+    delivered = orders.where(
+        (F.lower(F.col("order_status")) == "delivered") & F.col("order_delivered_customer_date").isNotNull()
+    ).select(
+        "order_id",
+        (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("_late"),
+        elapsed_days("order_estimated_delivery_date", "order_delivered_customer_date").alias("_days_late"),
+    )
+    pairs = drop_lineage(s["order_items"]).select("order_id", "seller_id").distinct()
+    joined = pairs.join(delivered, "order_id", "inner")
+    late = F.coalesce(F.col("_late"), F.lit(False))
+    return joined.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.sum(late.cast("int")).cast("bigint").alias("late_orders"),
+        (F.sum(late.cast("int")) / F.count(F.lit(1))).cast("double").alias("late_share"),
+        F.try_divide(
+            F.sum(F.when(late, F.col("_days_late"))).cast("double"), F.count(F.when(late, F.lit(1))).cast("double")
+        ).alias("avg_days_late"),
+    )
+
+
+def customer_cohorts(s: Tables) -> DataFrame:
+    """Retention by first-purchase month: for each person's cohort (month of
+    their first purchase) and each later month offset, the persons who
+    bought again in that month.
+
+    First purchases are one aggregate per person; orders then join their
+    person's cohort (one row per person, a unique key), and counting is a
+    distinct aggregation per (cohort, offset).
+    """
+    orders = drop_lineage(s["orders"]).where(F.col("order_purchase_timestamp").isNotNull())
+    customers = drop_lineage(s["customers"]).select("customer_id", "customer_unique_id")
+    bought = orders.join(customers, "customer_id", "inner").select(
+        "customer_unique_id", F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("_month")
+    )
+    first = bought.groupBy("customer_unique_id").agg(F.min("_month").alias("cohort_month"))
+    return (
+        bought.join(first, "customer_unique_id")
+        .withColumn("month_offset", F.months_between("_month", "cohort_month").cast("int"))
+        .groupBy("cohort_month", "month_offset")
+        .agg(F.count_distinct("customer_unique_id").alias("customers"))
+    )

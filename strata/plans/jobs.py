@@ -665,3 +665,11 @@ def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     s = _silver(spark, data_dir, "orders", "order_items", "payments", "sellers", "customers")
     return fit(s).predictions
+
+
+def seller_delivery_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+    return a.seller_delivery_sla(_silver(spark, data_dir, "orders", "order_items"))
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return a.customer_cohorts(_silver(spark, data_dir, "orders", "customers"))

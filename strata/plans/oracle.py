@@ -590,8 +590,33 @@ SELECT customer_id, row_number() OVER w::INTEGER AS version, customer_zip_code_p
 FROM changes WINDOW w AS (PARTITION BY customer_id ORDER BY _pos)"""
 
 
+SELLER_DELIVERY_SLA_IN_FILE_ORDER = _with(
+    """, d AS (
+  SELECT order_id, order_delivered_customer_date > order_estimated_delivery_date AS late,
+         floor(date_diff('microsecond', order_estimated_delivery_date, order_delivered_customer_date) / 86400000000.0) AS days_late
+  FROM orders WHERE lower(order_status) = 'delivered' AND order_delivered_customer_date IS NOT NULL),
+pairs AS (SELECT DISTINCT order_id, seller_id FROM items)
+SELECT seller_id, count(*)::BIGINT AS delivered_orders, count_if(coalesce(late, false))::BIGINT AS late_orders,
+       count_if(coalesce(late, false)) / count(*) AS late_share,
+       sum(CASE WHEN late THEN days_late END)::DOUBLE / nullif(count_if(coalesce(late, false)), 0) AS avg_days_late
+FROM pairs JOIN d ON d.order_id = pairs.order_id GROUP BY seller_id"""
+)
+
+CUSTOMER_COHORTS_IN_FILE_ORDER = _with(
+    """, b AS (
+  SELECT c.customer_unique_id, date_trunc('month', o.order_purchase_timestamp)::DATE AS m
+  FROM orders o JOIN customers c ON c.customer_id = o.customer_id WHERE o.order_purchase_timestamp IS NOT NULL),
+f AS (SELECT customer_unique_id, min(m) AS cohort_month FROM b GROUP BY 1)
+SELECT f.cohort_month, date_diff('month', f.cohort_month, b.m)::INTEGER AS month_offset,
+       count(DISTINCT b.customer_unique_id)::BIGINT AS customers
+FROM b JOIN f ON f.customer_unique_id = b.customer_unique_id GROUP BY 1, 2"""
+)
+
+
 def ordered_extra() -> dict[str, str]:
     return {
+        "seller_delivery_sla": SELLER_DELIVERY_SLA_IN_FILE_ORDER,
+        "customer_cohorts": CUSTOMER_COHORTS_IN_FILE_ORDER,
         "sales_dataset": SALES_DATASET_IN_FILE_ORDER,
         "fact_sales": FACT_SALES_IN_FILE_ORDER,
         "total_sale": TOTAL_SALE_IN_FILE_ORDER,

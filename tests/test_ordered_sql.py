@@ -48,6 +48,8 @@ JOBS = {
     "sort_rows": jobs.sort_rows,
     "customer_address_history": jobs.customer_address_history,
     "incremental_order_upsert": jobs.incremental_order_upsert,
+    "seller_delivery_sla": jobs.seller_delivery_sla,
+    "customer_cohorts": jobs.customer_cohorts,
 }
 
 

@@ -197,10 +197,11 @@ def sales_dataset(s: Tables, salt_hot_keys: bool = True) -> DataFrame:
     """The wide sales table: order x item x payment x review, plus customer,
     product, seller and English category, all as left joins from orders.
 
-    The three ``order_id`` joins run first so they share one partitioning;
-    every left join keeps the orders side, so the result equals joining in
-    the customer-first order. Dimensions are broadcast when provably small;
-    otherwise hot products and sellers are salted.
+    Customers join the narrow orders table first, so the wide fan-out rows
+    are never reshuffled by customer; the three ``order_id`` joins then share
+    one partitioning. Every join keeps the orders side, so the order of the
+    joins does not change the rows. Dimensions are broadcast when provably
+    small; otherwise hot products and sellers are salted.
     """
     orders = _part(
         s["orders"],
@@ -216,10 +217,10 @@ def sales_dataset(s: Tables, salt_hot_keys: bool = True) -> DataFrame:
     translation = _part(s["translation"], ["product_category_name", "product_category_name_english"])
 
     df = (
-        orders.join(items, "order_id", "left")
+        lookup_join(orders, customers, "customer_id")
+        .join(items, "order_id", "left")
         .join(payments, "order_id", "left")
         .join(reviews, "order_id", "left")
-        .join(customers, "customer_id", "left")
     )
     salt = list(SALES_ORDINALS)
 

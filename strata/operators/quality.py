@@ -180,24 +180,36 @@ class Validated:
     def counts(self) -> DataFrame:
         """One row: table_name, valid_rows, duplicates, nulls, duplicate_pk.
 
-        Needs no joins: duplicates are the surplus copies per group, and key
-        conflicts come from per-key counts.
+        Needs no joins: duplicates are the surplus copies per group of
+        identical rows, and key conflicts come from per-key counts of the
+        surviving groups, all in one chain of map-side combined aggregations.
         """
+        null = critical_null(self._groups, self._critical)
+        per_group = self._groups.select(
+            *[F.col(k) for k in self._key],
+            (F.col(_COPIES) - 1).alias("_extra"),
+            null.cast("bigint").alias("_null"),
+        )
         if self._key:
-            keystats = self._survivors.groupBy(*self._key).agg(F.count(F.lit(1)).alias("_n"))
-            key_counts = keystats.agg(
-                F.count(F.lit(1)).alias("valid_rows"),
-                F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias(DUPLICATE_PK),
-            )
+            per_key = per_group.groupBy(*self._key).agg(
+                F.sum("_extra").alias("_extra"),
+                F.sum("_null").alias("_null"),
+                F.count(F.lit(1)).alias("_groups"),
+            ).withColumn("_surv", F.col("_groups") - F.col("_null"))
+            valid = F.count(F.when(F.col("_surv") > 0, F.lit(1)))
+            dup_pk = F.coalesce(F.sum(F.when(F.col("_surv") > 1, F.col("_surv"))), F.lit(0))
+            base = per_key
         else:
-            key_counts = self._survivors.agg(
-                F.count(F.lit(1)).alias("valid_rows"), F.lit(0).cast("bigint").alias(DUPLICATE_PK)
-            )
-        row_counts = self._tagged.agg(
-            F.coalesce(F.sum(F.col(_COPIES) - 1), F.lit(0)).cast("bigint").alias(DUPLICATES),
-            F.coalesce(F.sum(F.col("_null").cast("bigint")), F.lit(0)).alias(NULLS),
+            valid = F.count(F.when(F.col("_null") == 0, F.lit(1)))
+            dup_pk = F.lit(0)
+            base = per_group
+        return base.agg(
+            F.lit(self._table_name).alias("table_name"),
+            valid.cast("bigint").alias("valid_rows"),
+            F.coalesce(F.sum("_extra"), F.lit(0)).cast("bigint").alias(DUPLICATES),
+            F.coalesce(F.sum("_null"), F.lit(0)).cast("bigint").alias(NULLS),
+            dup_pk.cast("bigint").alias(DUPLICATE_PK),
         )
-        return _one_row(row_counts, key_counts, self._table_name)
 
 
 def validate(
@@ -209,26 +221,3 @@ def validate(
 ) -> Validated:
     """Run the three checks on ``df`` (see ``Validated``)."""
     return Validated(df, table_name, key, critical, ignore)
-
-
-def _one_row(row_counts: DataFrame, key_counts: DataFrame, table_name: str) -> DataFrame:
-    """Combine two single-row aggregates into one row without a cross join."""
-    a = row_counts.select(
-        F.lit(table_name).alias("table_name"),
-        F.lit(None).cast("bigint").alias("valid_rows"),
-        F.col(DUPLICATES).cast("bigint").alias(DUPLICATES),
-        F.col(NULLS).cast("bigint").alias(NULLS),
-        F.lit(None).cast("bigint").alias(DUPLICATE_PK),
-    )
-    b = key_counts.select(
-        F.lit(table_name).alias("table_name"),
-        F.col("valid_rows").cast("bigint").alias("valid_rows"),
-        F.lit(None).cast("bigint").alias(DUPLICATES),
-        F.lit(None).cast("bigint").alias(NULLS),
-        F.col(DUPLICATE_PK).cast("bigint").alias(DUPLICATE_PK),
-    )
-    return (
-        a.unionByName(b)
-        .groupBy("table_name")
-        .agg(*[F.max(c).alias(c) for c in ("valid_rows", DUPLICATES, NULLS, DUPLICATE_PK)])
-    )

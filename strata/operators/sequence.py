@@ -9,9 +9,9 @@ an hour of the timestamp). It then
 
 1. runs the window per (group, bucket), each bounded in size;
 2. aggregates one summary row per (group, bucket): row count, value sum, the
-   first row's lead value and the last row's lag values. That aggregation
-   needs no new shuffle, since the window output is already partitioned by
-   (group, bucket);
+   first row's lead value and the last row's lag values. It is a map-side
+   combined aggregation of the input rows, so its shuffle carries one row
+   per (group, bucket) per task;
 3. turns the summaries into carries with a second window per group; a hot
    group has one summary row per bucket, so this window is small;
 4. joins the carries back on (group, bucket), a unique key on the right.
@@ -67,8 +67,9 @@ def grouped_scan(
 ) -> DataFrame:
     """Add rank / running sum / lead / lag columns computed per group.
 
-    ``order_cols`` sort ascending with NULLs first and must make the order
-    total within a group. ``bucket`` must be non-decreasing along that order
+    ``order_cols`` are plain expressions sorted ascending with NULLs first
+    (as struct comparison does) and must make the order total within a
+    group. ``bucket`` must be non-decreasing along that order
     inside each group. NULL group values form one group.
     """
     keys: list[str] = []
@@ -82,23 +83,27 @@ def grouped_scan(
     keys.append("_b")
     base = base.withColumn("_b", bucket)
 
-    w = Window.partitionBy(*keys).orderBy(*order_cols)
+    w = Window.partitionBy(*keys).orderBy(*[c.asc_nulls_first() for c in order_cols])
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order_key = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)])
     local = base.withColumn("_lr", F.row_number().over(w))
-    aggs = [F.max("_lr").alias("_n")]
+    aggs = [F.count(F.lit(1)).alias("_n")]
     if running_sum is not None:
         value = F.coalesce(F.col(running_sum.source), F.lit(0))
         local = local.withColumn("_ls", F.sum(value).over(upto))
-        aggs.append(F.max_by("_ls", "_lr").alias("_s"))
+        aggs.append(F.sum(value).alias("_s"))
     if lead is not None:
-        local = local.withColumn("_ld", F.lead(F.struct(F.col(lead.source).alias("v"))).over(w))
-        aggs.append(F.min_by(F.struct(F.col(lead.source).alias("v")), F.col("_lr")).alias("_first"))
+        lead_value = F.struct(F.col(lead.source).alias("v"))
+        local = local.withColumn("_ld", F.lead(lead_value).over(w))
+        aggs.append(F.min_by(lead_value, order_key).alias("_first"))
     if lag is not None:
         lag_struct = F.struct(*[F.col(c) for c in lag.sources])
         local = local.withColumn("_lg", F.lag(lag_struct).over(w))
-        aggs.append(F.max_by(lag_struct, F.col("_lr")).alias("_last"))
+        aggs.append(F.max_by(lag_struct, order_key).alias("_last"))
 
-    stats = local.groupBy(*keys).agg(*aggs)
+    # Summaries come from the rows before the window, as a partial (map-side)
+    # aggregation: the only row-level shuffle is the window's own.
+    stats = base.groupBy(*keys).agg(*aggs)
     ws = Window.partitionBy(*group_keys).orderBy("_b")
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     carries = {"_cn": F.coalesce(F.sum("_n").over(before), F.lit(0))}

@@ -33,7 +33,8 @@ HOT_KEY_SHARE = 0.01
 
 
 def sales_order() -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in SALES_ORDINALS]
+    """Source order of sales rows (ascending, a missing partner first)."""
+    return [F.col(c) for c in SALES_ORDINALS]
 
 
 # ---------------------------------------------------------------- extract

@@ -7,6 +7,7 @@ time by zipping the installed package into the shared checkpoint folder.
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 import zipfile
@@ -23,6 +24,7 @@ RECOMMENDED_CONF = {
 }
 
 _shipped: set[str] = set()
+log = logging.getLogger(__name__)
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -39,9 +41,14 @@ def ship_package(spark: SparkSession) -> None:
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; the job needs a shared folder")
+    if "://" in base and not base.startswith("file:"):
+        log.warning("checkpoint folder %s is remote; expecting strata to be shipped with --py-files", base)
+        _shipped.add(app)
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     folder = f"{base.rstrip('/')}/strata/pyfiles/{uuid.uuid4().hex}"
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    local = folder.split(":", 1)[1] if folder.startswith("file:") else folder
+    local = "/" + local.lstrip("/")
     os.makedirs(local, exist_ok=True)
     archive = os.path.join(local, "strata.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.text import sql_name
 from strata.sources.tables import ORD
 
 REASON = "reject_reason"
@@ -63,9 +64,8 @@ def first_copies(df: DataFrame, ignore: tuple[str, ...] = ()) -> DataFrame:
     they are carried from the first copy.
     """
     cols = _compare_columns(df, ignore)
-    carried = [F.min_by(F.col(c), F.col(ORD)).alias(c) for c in ignore if c in df.columns]
-    out = df.groupBy(*cols).agg(F.min(ORD).alias(ORD), F.count(F.lit(1)).alias(_COPIES), *carried)
-    return out.select(*df.columns, _COPIES)
+    carried = [F.expr(f"min_by({sql_name(c)}, {ORD}) AS {sql_name(c)}") for c in ignore if c in df.columns]
+    return df.groupBy(*cols).agg(F.expr(f"min({ORD}) AS {ORD}"), F.expr(f"count(1) AS {_COPIES}"), *carried)
 
 
 def duplicate_copies(df: DataFrame, ignore: tuple[str, ...] = ()) -> DataFrame:
@@ -85,16 +85,11 @@ def critical_null(df: DataFrame, critical: tuple[str, ...]) -> Column:
     for c in critical:
         if c not in types:
             continue
-        cond = F.col(c).isNull()
-        if types[c] in ("double", "float"):
-            cond = cond | F.isnan(F.col(c))
-        conds.append(cond)
+        name = sql_name(c)
+        conds.append(f"{name} IS NULL" + (f" OR isnan({name})" if types[c] in ("double", "float") else ""))
     if not conds:
         return F.lit(False)
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
+    return F.expr(" OR ".join(f"({c})" for c in conds))
 
 
 def reject_critical_nulls(df: DataFrame, critical: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
@@ -116,10 +111,9 @@ def first_per_key(df: DataFrame, key: tuple[str, ...], keep: str = "first", orde
     combines map-side; ``dropDuplicates`` would keep an arbitrary row.
     """
     _require_key(df, key)
-    others = [c for c in df.columns if c not in key]
-    pick = F.min_by if keep == "first" else F.max_by
-    row = pick(F.struct(*[F.col(c) for c in others]), F.col(order)).alias("_row")
-    return df.groupBy(*key).agg(row).select(*[F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in df.columns])
+    pick = "min_by" if keep == "first" else "max_by"
+    row = F.expr(f"{pick}(struct({', '.join(sql_name(c) for c in df.columns)}), {sql_name(order)}) AS _row")
+    return df.groupBy(*key).agg(row).select("_row.*")
 
 
 def key_conflicts(df: DataFrame, key: tuple[str, ...]) -> DataFrame:

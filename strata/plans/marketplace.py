@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import calendar_attributes, elapsed_days, null_if_missing, parse_number, parse_timestamp, strip
+from strata.functions.text import sql_name
 from strata.operators.columns import standardize_columns
 from strata.operators.joins import frequent_keys, lookup_join
 from strata.operators.lineage import LINEAGE_COLUMNS, add_lineage, drop_lineage
@@ -123,26 +124,23 @@ def clean_table(df: DataFrame, contract: TableContract) -> DataFrame:
     df = standardize_columns(df)
     exprs = []
     for name, dtype in df.dtypes:
-        c = F.col(name)
-        if name == ORD:
-            exprs.append(c)
+        if name == ORD or not (name in contract.decimals or name in contract.doubles or dtype == "string"):
+            exprs.append(F.col(name))
         elif name in contract.decimals:
-            exprs.append(_to_number(c, dtype, "decimal(18,2)").alias(name))
+            exprs.append(_to_number(name, dtype, "decimal(18,2)").alias(name))
         elif name in contract.doubles:
-            exprs.append(_to_number(c, dtype, "double").alias(name))
-        elif dtype == "string" and is_timestamp_column(name, contract):
-            exprs.append(parse_timestamp(c).alias(name))
-        elif dtype == "string":
-            exprs.append(strip(c).alias(name))
+            exprs.append(_to_number(name, dtype, "double").alias(name))
+        elif is_timestamp_column(name, contract):
+            exprs.append(parse_timestamp(name).alias(name))
         else:
-            exprs.append(c)
+            exprs.append(strip(name).alias(name))
     return df.select(*exprs)
 
 
-def _to_number(c: Column, dtype: str, target: str) -> Column:
+def _to_number(name: str, dtype: str, target: str) -> Column:
     if dtype == "string":
-        return parse_number(c, target)
-    return c.try_cast(target)
+        return parse_number(name, target)
+    return F.expr(f"try_cast({sql_name(name)} AS {target})")
 
 
 def silver(valid: Tables) -> Tables:

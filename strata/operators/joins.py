@@ -69,7 +69,7 @@ def lookup_join(
     right: DataFrame,
     key: str,
     how: str = "left",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_rows: int | None = None,
     hot_keys: Callable[[], Sequence] | None = None,
     salt_from: Sequence[str | Column] = (),
 ) -> DataFrame:
@@ -80,7 +80,8 @@ def lookup_join(
     the keys it returns (see ``salted_join``). Adaptive execution's
     skew-join handling covers hot keys nobody listed.
     """
-    if fits_broadcast(right, max_broadcast_rows):
+    limit = BROADCAST_MAX_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    if fits_broadcast(right, limit):
         return left.join(F.broadcast(right), key, how)
     if hot_keys is not None and salt_from:
         keys = hot_keys()

@@ -16,6 +16,7 @@ reject sets are recovered with joins on the unique row ordinal or on the
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -155,6 +156,15 @@ class Validated:
         self._survivors = survivors.select(*df.columns)
         self.valid = first_per_key(self._survivors, key) if key else self._survivors
 
+    def persist(self) -> Validated:
+        """Keep the grouped rows (the costliest shuffle of validation) while
+        valid rows, rejects and counts are all written from them."""
+        self._groups.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def unpersist(self) -> None:
+        self._groups.unpersist()
+
     @property
     def _tagged(self) -> DataFrame:
         return self._groups.withColumn("_null", critical_null(self._groups, self._critical))

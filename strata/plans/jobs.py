@@ -102,7 +102,12 @@ def validate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = _layout(spark, "validate_tables")
     r.bronze_layer(spark, data_dir, layout, PIPELINE_NAME, LOAD_TIMESTAMP)
     results, _ = r.validation_layer(spark, layout)
-    return m.validation_counts(results)
+    try:
+        counts = m.validation_counts(results).collect()
+    finally:
+        r.release(results)
+    schema = "table_name string, valid_rows bigint, duplicates bigint, nulls bigint, duplicate_pk bigint"
+    return spark.createDataFrame(counts, schema)
 
 
 def silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -215,19 +215,20 @@ def sales_dataset(s: Tables, salt_hot_keys: bool = True) -> DataFrame:
     sellers = _part(s["sellers"], ["seller_id", "seller_city", "seller_state"])
     translation = _part(s["translation"], ["product_category_name", "product_category_name_english"])
 
+    salt = list(SALES_ORDINALS)
+
+    def hot(table: DataFrame, col: str):
+        return (lambda: frequent_keys(table, col, HOT_KEY_SHARE)) if salt_hot_keys else None
+
     df = (
-        lookup_join(orders, customers, "customer_id")
+        lookup_join(orders, customers, "customer_id", hot_keys=hot(orders, "customer_id"), salt_from=["_ord_o"])
         .join(items, "order_id", "left")
         .join(payments, "order_id", "left")
         .join(reviews, "order_id", "left")
     )
-    salt = list(SALES_ORDINALS)
-
-    def hot(col: str):
-        return (lambda: frequent_keys(items, col, HOT_KEY_SHARE)) if salt_hot_keys else None
 
-    df = lookup_join(df, products, "product_id", hot_keys=hot("product_id"), salt_from=salt)
-    df = lookup_join(df, sellers, "seller_id", hot_keys=hot("seller_id"), salt_from=salt)
+    df = lookup_join(df, products, "product_id", hot_keys=hot(items, "product_id"), salt_from=salt)
+    df = lookup_join(df, sellers, "seller_id", hot_keys=hot(items, "seller_id"), salt_from=salt)
     df = lookup_join(df, translation, "product_category_name")
     return df.select(*SALES_COLUMNS, *SALES_ORDINALS)
 

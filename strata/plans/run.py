@@ -101,7 +101,7 @@ def validation_layer(spark: SparkSession, layout: Layout) -> tuple[dict[str, m.V
     ones), and return the results and the number of rejected rows."""
     bronze = read_layer(spark, layout.bronze, CONTRACTS)
     warn_missing_columns(spark, bronze)
-    results = m.validate_all(bronze)
+    results = {n: r.persist() for n, r in m.validate_all(bronze).items()}
     written = run_concurrently(
         {
             name: (lambda res=res, name=name: write_rejects(res.rejects, layout.path("rejects", name)))
@@ -112,7 +112,16 @@ def validation_layer(spark: SparkSession, layout: Layout) -> tuple[dict[str, m.V
 
 
 def silver_layer(results: dict[str, m.Validated], layout: Layout) -> dict[str, int]:
-    return write_layer(m.silver({n: r.valid for n, r in results.items()}), layout.silver)
+    """Write Silver from the validated rows, then release their cache."""
+    try:
+        return write_layer(m.silver({n: r.valid for n, r in results.items()}), layout.silver)
+    finally:
+        release(results)
+
+
+def release(results: dict[str, m.Validated]) -> None:
+    for r in results.values():
+        r.unpersist()
 
 
 def business_layer(spark: SparkSession, layout: Layout) -> DataFrame:

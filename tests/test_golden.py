@@ -172,3 +172,16 @@ def test_gold(model):
 def test_contract_keys_exist():
     for c in CONTRACTS.values():
         assert set(c.key) <= set(c.critical)
+
+
+def test_sales_with_salted_joins_equal_broadcast(spark, model, monkeypatch):
+    from strata.operators import joins
+
+    silver, rows = model[1], model[2]
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(m, "HOT_KEY_SHARE", 0.2)
+    salted = m.sales_dataset(silver)
+    cols = list(m.SALES_COLUMNS)
+    assert sorted(map(tuple, salted.select(*cols).collect()), key=repr) == sorted(
+        map(tuple, rows.select(*cols).collect()), key=repr
+    )

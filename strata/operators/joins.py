@@ -13,14 +13,36 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest dimension, in rows, that is ever broadcast.
+# Largest dimension that is ever broadcast: at most this many rows, and at
+# most this many bytes by a per-row width estimate from the schema.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
+# Assumed bytes per value of variable-length types when estimating widths.
+TEXT_BYTES = 48
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most that many)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+
+def row_width(schema: T.DataType) -> int:
+    """Estimated bytes of one row (text and binary values at ``TEXT_BYTES``)."""
+    if isinstance(schema, T.StructType):
+        return sum(row_width(f.dataType) for f in schema.fields) + 8
+    if isinstance(schema, (T.StringType, T.BinaryType)):
+        return TEXT_BYTES
+    if isinstance(schema, T.DecimalType):
+        return 16
+    if isinstance(schema, (T.ArrayType, T.MapType)):
+        return 4 * TEXT_BYTES
+    return 8
+
+
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and its estimated size
+    is within ``BROADCAST_MAX_BYTES``; reads at most that many rows."""
+    rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    rows = min(rows, BROADCAST_MAX_BYTES // max(1, row_width(df.schema)))
+    return df.limit(rows + 1).count() <= rows
 
 
 def frequent_keys(df: DataFrame, key: str, min_share: float) -> list:
@@ -80,8 +102,7 @@ def lookup_join(
     the keys it returns (see ``salted_join``). Adaptive execution's
     skew-join handling covers hot keys nobody listed.
     """
-    limit = BROADCAST_MAX_ROWS if max_broadcast_rows is None else max_broadcast_rows
-    if fits_broadcast(right, limit):
+    if fits_broadcast(right, max_broadcast_rows):
         return left.join(F.broadcast(right), key, how)
     if hot_keys is not None and salt_from:
         keys = hot_keys()

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from strata.functions import elapsed_days, null_if_missing, parse_number, parse_timestamp, strip
 from strata.functions.text import MISSING_TOKENS, WHITESPACE

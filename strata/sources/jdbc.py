@@ -27,15 +27,16 @@ def read_table(
     partition_column: str | None = None,
     num_partitions: int = 8,
     ordinal_columns: Sequence[str] = (),
+    quote: str = '"',
 ) -> DataFrame:
     """``SELECT *`` of a table, in ``num_partitions`` ranges if a numeric
-    ``partition_column`` is given (NULLs go to the first range)."""
+    ``partition_column`` is given (NULLs go to the first range). ``quote``
+    is the database's identifier quote, used in the bounds query."""
     props = dict(properties or {})
     if partition_column:
-        bounds = read_jdbc(
-            spark, url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b", props
-        ).first()
-        if bounds is not None and bounds["lo"] is not None:
+        col = f"{quote}{partition_column}{quote}"
+        bounds = read_jdbc(spark, url, f"(SELECT MIN({col}) AS lo, MAX({col}) AS hi FROM {table}) b", props).first()
+        if bounds is not None and bounds[0] is not None:
             df = (
                 spark.read.options(**props)
                 .option("preferTimestampNTZ", "true")
@@ -43,8 +44,8 @@ def read_table(
                     url,
                     table,
                     column=partition_column,
-                    lowerBound=int(bounds["lo"]),
-                    upperBound=int(bounds["hi"]) + 1,
+                    lowerBound=int(bounds[0]),
+                    upperBound=int(bounds[1]) + 1,
                     numPartitions=num_partitions,
                 )
             )

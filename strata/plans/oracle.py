@@ -211,6 +211,7 @@ def oracle_queries() -> dict[str, str]:
         "dim_geolocation": GEOLOCATION_DIMENSION,
         "zip_centroids": ZIP_CENTROIDS,
         **position_free_extra(),
+        **validation_queries(),
     }
 
 
@@ -642,3 +643,90 @@ def ordered_extra() -> dict[str, str]:
         "customer_address_history": ADDRESS_HISTORY_IN_FILE_ORDER,
         "incremental_order_upsert": DEDUPE_LAST_ORDER_IN_FILE_ORDER,
     }
+
+
+# Validation counts do not depend on which copy is first: duplicates are the
+# surplus copies of identical rows, nulls the distinct rows with a critical
+# NULL, and key conflicts come from key counts over the surviving rows.
+
+_VALIDATION_SOURCES = [
+    ("customers", "shop_customers", CUSTOMER_COLUMNS, CUSTOMER_COLUMNS, "customer_id", True),
+    ("orders", "shop_orders", ORDER_COLUMNS, ["order_id", "customer_id", "order_status", "order_purchase_timestamp"], "order_id", False),
+    (
+        "order_items",
+        "order_lines",
+        ["order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"],
+        ["order_id", "product_id", "seller_id", "price", "freight_value"],
+        None,
+        False,
+    ),
+    (
+        "payments",
+        "order_payments",
+        ["order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"],
+        ["order_id", "payment_type", "payment_value"],
+        None,
+        False,
+    ),
+    (
+        "reviews",
+        "order_reviews",
+        ["review_id", "order_id", "review_score"] + REVIEW_TEXT_COLUMNS[2:],
+        ["review_id", "order_id", "review_score"],
+        "review_id",
+        False,
+    ),
+    ("products", "catalog_products", PRODUCT_COLUMNS, ["product_id"], "product_id", True),
+    (
+        "translation",
+        "category_names",
+        ["product_category_name", "product_category_name_english"],
+        ["product_category_name", "product_category_name_english"],
+        None,
+        True,
+    ),
+    ("sellers", "shop_sellers", SELLER_COLUMNS, ["seller_id", "seller_city", "seller_state"], "seller_id", True),
+    (
+        "geolocation",
+        "zip_geo",
+        GEO_COLUMNS,
+        ["geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"],
+        None,
+        True,
+    ),
+]
+
+
+def _counts_for(name: str, view: str, cols: list[str], critical: list[str], key: str | None, tokens: bool) -> str:
+    select = tokens_sql(cols) if tokens else ", ".join(cols)
+    null = " OR ".join(
+        f"{c} IS NULL" + (f" OR isnan({c})" if c in ("payment_value", "review_score") else "") for c in critical
+    )
+    valid = "(SELECT count(*) FROM k)" if key else "(SELECT count(*) FROM s)"
+    dup_pk = "(SELECT coalesce(sum(n) FILTER (WHERE n > 1), 0) FROM k)" if key else "0"
+    k = f", k AS (SELECT {key}, count(*) AS n FROM s GROUP BY {key})" if key else ""
+    return f"""(WITH g AS (SELECT {", ".join(cols)}, count(*) AS copies FROM (SELECT {select} FROM {view}) GROUP BY ALL),
+s AS (SELECT * FROM g WHERE NOT ({null})){k}
+SELECT '{name}' AS table_name, {valid}::BIGINT AS valid_rows,
+       (SELECT coalesce(sum(copies - 1), 0) FROM g)::BIGINT AS duplicates,
+       (SELECT count(*) FROM g WHERE {null})::BIGINT AS nulls, {dup_pk}::BIGINT AS duplicate_pk)"""
+
+
+VALIDATION_COUNTS = "\nUNION ALL\n".join(f"SELECT * FROM {_counts_for(*src)}" for src in _VALIDATION_SOURCES)
+
+REJECTED_ROWS_TOTAL = f"""
+SELECT coalesce(sum(duplicates + nulls + duplicate_pk), 0)::BIGINT AS records_rejected FROM ({VALIDATION_COUNTS})"""
+
+BRONZE_TABLES = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS row_count, '{name}.csv' AS source_file, "
+    f"'marketplace_etl' AS pipeline_name, TIMESTAMP '2024-01-01 00:00:00' AS load_timestamp FROM {view}"
+    for name, view, *_ in _VALIDATION_SOURCES
+)
+
+
+def validation_queries() -> dict[str, str]:
+    return {
+        "validate_tables": VALIDATION_COUNTS,
+        "records_rejected": REJECTED_ROWS_TOTAL,
+        "bronze_layer": BRONZE_TABLES,
+    }

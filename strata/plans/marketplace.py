@@ -196,11 +196,13 @@ def sales_dataset(s: Tables, salt_hot_keys: bool = True) -> DataFrame:
     """The wide sales table: order x item x payment x review, plus customer,
     product, seller and English category, all as left joins from orders.
 
-    Customers join the narrow orders table first, so the wide fan-out rows
-    are never reshuffled by customer; the three ``order_id`` joins then share
-    one partitioning. Every join keeps the orders side, so the order of the
-    joins does not change the rows. Dimensions are broadcast when provably
-    small; otherwise hot products and sellers are salted.
+    Customers join the narrow orders table and product, category and seller
+    attributes join the item lines, so the wide fan-out rows are never
+    reshuffled by customer, product or seller; the three ``order_id`` joins
+    then share one partitioning. Every join is a left join keyed on columns
+    of the preserved side, so this order gives the same rows as joining in
+    sequence from orders. Dimensions are broadcast when provably small;
+    otherwise hot customers, products and sellers are salted.
     """
     orders = _part(
         s["orders"],
@@ -215,21 +217,21 @@ def sales_dataset(s: Tables, salt_hot_keys: bool = True) -> DataFrame:
     sellers = _part(s["sellers"], ["seller_id", "seller_city", "seller_state"])
     translation = _part(s["translation"], ["product_category_name", "product_category_name_english"])
 
-    salt = list(SALES_ORDINALS)
-
     def hot(table: DataFrame, col: str):
         return (lambda: frequent_keys(table, col, HOT_KEY_SHARE)) if salt_hot_keys else None
 
+    # Item attributes are attached to the item lines, before the payment and
+    # review fan-out, so the fan-out rows are never shuffled by product or
+    # seller; hot products and sellers are salted on the item side.
+    enriched = lookup_join(items, products, "product_id", hot_keys=hot(items, "product_id"), salt_from=["_ord_i"])
+    enriched = lookup_join(enriched, sellers, "seller_id", hot_keys=hot(items, "seller_id"), salt_from=["_ord_i"])
+    enriched = lookup_join(enriched, translation, "product_category_name")
     df = (
         lookup_join(orders, customers, "customer_id", hot_keys=hot(orders, "customer_id"), salt_from=["_ord_o"])
-        .join(items, "order_id", "left")
+        .join(enriched, "order_id", "left")
         .join(payments, "order_id", "left")
         .join(reviews, "order_id", "left")
     )
-
-    df = lookup_join(df, products, "product_id", hot_keys=hot(items, "product_id"), salt_from=salt)
-    df = lookup_join(df, sellers, "seller_id", hot_keys=hot(items, "seller_id"), salt_from=salt)
-    df = lookup_join(df, translation, "product_category_name")
     return df.select(*SALES_COLUMNS, *SALES_ORDINALS)
 
 

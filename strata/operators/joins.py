@@ -94,18 +94,29 @@ def lookup_join(
     max_broadcast_rows: int | None = None,
     hot_keys: Callable[[], Sequence] | None = None,
     salt_from: Sequence[str | Column] = (),
+    small: bool | None = None,
 ) -> DataFrame:
     """Join a dimension on ``key``: broadcast if provably small, else shuffle.
 
     When the dimension is too large to broadcast and ``hot_keys`` is given
     (a function, only called in that case), the shuffle join is salted on
     the keys it returns (see ``salted_join``). Adaptive execution's
-    skew-join handling covers hot keys nobody listed.
+    skew-join handling covers hot keys nobody listed. ``small`` passes a
+    size check already made (see ``check_sizes``).
     """
-    if fits_broadcast(right, max_broadcast_rows):
+    if small is None:
+        small = fits_broadcast(right, max_broadcast_rows)
+    if small:
         return left.join(F.broadcast(right), key, how)
     if hot_keys is not None and salt_from:
         keys = hot_keys()
         if keys:
             return salted_join(left, right, key, keys, salt_from, how=how)
     return left.join(right, key, how)
+
+
+def check_sizes(dims: dict[str, DataFrame], max_rows: int | None = None) -> dict[str, bool]:
+    """``fits_broadcast`` for several dimensions, run as concurrent jobs."""
+    from strata.sinks.writers import run_concurrently
+
+    return run_concurrently({name: (lambda df=df: fits_broadcast(df, max_rows)) for name, df in dims.items()})

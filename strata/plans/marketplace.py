@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions import calendar_attributes, elapsed_days, null_if_missing, parse_number, parse_timestamp, strip
 from strata.functions.text import sql_name
 from strata.operators.columns import standardize_columns
-from strata.operators.joins import frequent_keys, lookup_join
+from strata.operators.joins import check_sizes, frequent_keys, lookup_join
 from strata.operators.lineage import LINEAGE_COLUMNS, add_lineage, drop_lineage
 from strata.operators.quality import Validated, validate
 from strata.operators.scd import scd_type1, scd_type2
@@ -223,11 +223,25 @@ def sales_dataset(s: Tables, salt_hot_keys: bool = True) -> DataFrame:
     # Item attributes are attached to the item lines, before the payment and
     # review fan-out, so the fan-out rows are never shuffled by product or
     # seller; hot products and sellers are salted on the item side.
-    enriched = lookup_join(items, products, "product_id", hot_keys=hot(items, "product_id"), salt_from=["_ord_i"])
-    enriched = lookup_join(enriched, sellers, "seller_id", hot_keys=hot(items, "seller_id"), salt_from=["_ord_i"])
-    enriched = lookup_join(enriched, translation, "product_category_name")
+    small = check_sizes(
+        {"customers": customers, "products": products, "sellers": sellers, "translation": translation}
+    )
+    enriched = lookup_join(
+        items, products, "product_id", hot_keys=hot(items, "product_id"), salt_from=["_ord_i"], small=small["products"]
+    )
+    enriched = lookup_join(
+        enriched, sellers, "seller_id", hot_keys=hot(items, "seller_id"), salt_from=["_ord_i"], small=small["sellers"]
+    )
+    enriched = lookup_join(enriched, translation, "product_category_name", small=small["translation"])
     df = (
-        lookup_join(orders, customers, "customer_id", hot_keys=hot(orders, "customer_id"), salt_from=["_ord_o"])
+        lookup_join(
+            orders,
+            customers,
+            "customer_id",
+            hot_keys=hot(orders, "customer_id"),
+            salt_from=["_ord_o"],
+            small=small["customers"],
+        )
         .join(enriched, "order_id", "left")
         .join(payments, "order_id", "left")
         .join(reviews, "order_id", "left")

@@ -34,6 +34,16 @@ log = logging.getLogger(__name__)
 
 DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
+# Tables at least this large (by Catalyst's estimate) keep their grouped
+# rows cached while rejects, Silver rows and counts are written; smaller
+# ones are cheaper to recompute than to cache.
+CACHE_MIN_BYTES = 512 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes; no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
 def work_root(spark: SparkSession, name: str) -> str:
     """A folder for ``name`` under the cluster's shared checkpoint folder."""
@@ -101,7 +111,10 @@ def validation_layer(spark: SparkSession, layout: Layout) -> tuple[dict[str, m.V
     ones), and return the results and the number of rejected rows."""
     bronze = read_layer(spark, layout.bronze, CONTRACTS)
     warn_missing_columns(spark, bronze)
-    results = {n: r.persist() for n, r in m.validate_all(bronze).items()}
+    results = m.validate_all(bronze)
+    for name, res in results.items():
+        if estimated_bytes(bronze[name]) >= CACHE_MIN_BYTES:
+            res.persist()
     written = run_concurrently(
         {
             name: (lambda res=res, name=name: write_rejects(res.rejects, layout.path("rejects", name)))

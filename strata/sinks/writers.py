@@ -37,7 +37,7 @@ def write_parquet(df: DataFrame, path: str) -> int:
 CONCURRENT_WRITES = 4
 
 
-def run_concurrently(tasks: dict[str, Callable[[], int]], workers: int = CONCURRENT_WRITES) -> dict[str, int]:
+def run_concurrently(tasks: dict[str, Callable[[], object]], workers: int = CONCURRENT_WRITES) -> dict[str, object]:
     """Run independent Spark actions from a few threads and collect results.
 
     Each table of a layer is its own job; small tables leave most executor

@@ -1,0 +1 @@
+"""Per-order features and Spark ML prediction models."""

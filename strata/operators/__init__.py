@@ -1,0 +1 @@
+"""Generic DataFrame operators: lineage, validation, dedupe, scans, SCDs, joins, estimates."""

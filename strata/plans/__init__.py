@@ -1,0 +1 @@
+"""The marketplace model: contracts, layers, reports, warehouse schema, jobs and reference SQL."""

@@ -1,0 +1 @@
+"""Sinks: Parquet layers, reject CSVs, JDBC tables and run audit records."""

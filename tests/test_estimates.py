@@ -90,3 +90,16 @@ def test_review_model_beats_mean(spark, data_root, folder):
     assert scored.metrics["mse"] <= 0.9 * scored.metrics["baseline_mse"], scored.metrics
     preds = scored.predictions.agg(F.min("predicted_score"), F.max("predicted_score"), F.count("*")).first()
     assert 1.0 <= preds[0] <= preds[1] <= 5.0
+
+
+def test_late_delivery_model_beats_chance(spark, sf001):
+    from strata.models.predict import late_delivery_model
+
+    s = m.silver_tables(spark, sf001, ("orders", "order_items", "payments", "sellers", "customers"))
+    scored = late_delivery_model(s)
+    assert scored.metrics["held_out_auc"] >= 0.7, scored.metrics
+    out = scored.predictions.agg(
+        F.count("*"), F.count_distinct("order_id"), F.min("late_probability"), F.max("late_probability")
+    ).first()
+    assert out[0] == out[1] == s["orders"].count()
+    assert 0.0 <= out[2] <= out[3] <= 1.0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.005
 # Accuracy of percentile_approx: rank error is at most n / accuracy.
-QUANTILE_ACCURACY = 100_000
+QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(df: DataFrame, cols: Sequence[str], names: Sequence[str]) -> DataFrame:

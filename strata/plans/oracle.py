@@ -390,6 +390,7 @@ def ordered_queries() -> dict[str, str]:
         "repeat_customers": REPEAT_CUSTOMERS_IN_FILE_ORDER,
         "dedupe_by_key": DEDUPE_LAST_ORDER_IN_FILE_ORDER,
         **ordered_extra(),
+        **gold_count_queries(),
     }
 
 
@@ -730,3 +731,35 @@ def validation_queries() -> dict[str, str]:
         "records_rejected": REJECTED_ROWS_TOTAL,
         "bronze_layer": BRONZE_TABLES,
     }
+
+
+_GOLD_COUNTS = f"""WITH {silver_ctes()},
+geo AS ({GEOLOCATION_DIMENSION}),
+counts AS (
+  SELECT 'dim_customer' AS table_name, (SELECT count(DISTINCT customer_id) + max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) FROM sales) AS row_count
+  UNION ALL SELECT 'dim_customer_history', (SELECT count(*) FROM sales)
+  UNION ALL SELECT 'dim_product', (SELECT count(*) FROM products)
+  UNION ALL SELECT 'dim_seller', (SELECT count(*) FROM sellers)
+  UNION ALL SELECT 'dim_geolocation', (SELECT count(*) FROM geo)
+  UNION ALL SELECT 'dim_date', (SELECT count(DISTINCT order_purchase_timestamp) + max(CASE WHEN order_purchase_timestamp IS NULL THEN 1 ELSE 0 END) FROM sales)
+  UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM sales)
+  UNION ALL SELECT 'fact_reviews', (SELECT count(*) FROM (SELECT DISTINCT review_id, order_id, review_score, review_creation_date, review_answer_timestamp FROM reviews))
+  UNION ALL SELECT 'revenue_mart', (SELECT count(DISTINCT customer_state) FROM sales)
+  UNION ALL SELECT 'kpi_summary', 1)"""
+
+GOLD_TABLE_COUNTS_IN_FILE_ORDER = f"{_GOLD_COUNTS}\nSELECT table_name, row_count::BIGINT AS row_count FROM counts"
+
+GOLD_ROWS_TOTAL_IN_FILE_ORDER = f"{_GOLD_COUNTS}\nSELECT sum(row_count)::BIGINT AS records_processed FROM counts"
+
+SCD_TABLE_COUNTS_IN_FILE_ORDER = (
+    f"{_GOLD_COUNTS}\nSELECT table_name, row_count::BIGINT AS row_count FROM counts "
+    "WHERE table_name IN ('dim_customer', 'dim_customer_history')"
+)
+
+
+def gold_count_queries() -> dict[str, str]:
+    return {
+        "gold_layer": GOLD_TABLE_COUNTS_IN_FILE_ORDER,
+        "records_processed": GOLD_ROWS_TOTAL_IN_FILE_ORDER,
+        "scd_layer": SCD_TABLE_COUNTS_IN_FILE_ORDER,
+    }

@@ -730,6 +730,7 @@ def validation_queries() -> dict[str, str]:
         "validate_tables": VALIDATION_COUNTS,
         "records_rejected": REJECTED_ROWS_TOTAL,
         "bronze_layer": BRONZE_TABLES,
+        "sink_rejects": REJECT_SET_COUNTS,
     }
 
 
@@ -763,3 +764,16 @@ def gold_count_queries() -> dict[str, str]:
         "records_processed": GOLD_ROWS_TOTAL_IN_FILE_ORDER,
         "scd_layer": SCD_TABLE_COUNTS_IN_FILE_ORDER,
     }
+
+
+_REJECT_SETS = {"customers": "shop_customers", "order_items": "order_lines", "reviews": "order_reviews", "geolocation": "zip_geo"}
+
+REJECT_SET_COUNTS = f"""
+WITH c AS ({VALIDATION_COUNTS}),
+r AS (
+  SELECT table_name, 'duplicates' AS reject_reason, duplicates AS row_count FROM c
+  UNION ALL SELECT table_name, 'nulls', nulls FROM c
+  UNION ALL SELECT table_name, 'duplicate_pk', duplicate_pk FROM c)
+SELECT CASE table_name {" ".join(f"WHEN '{k}' THEN '{v}'" for k, v in _REJECT_SETS.items())} END AS table_name,
+       reject_reason, row_count::BIGINT AS row_count
+FROM r WHERE table_name IN ({", ".join(f"'{k}'" for k in _REJECT_SETS)}) AND row_count > 0"""

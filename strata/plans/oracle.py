@@ -731,6 +731,7 @@ def validation_queries() -> dict[str, str]:
         "records_rejected": REJECTED_ROWS_TOTAL,
         "bronze_layer": BRONZE_TABLES,
         "sink_rejects": REJECT_SET_COUNTS,
+        "heavy_hitter_products": HOT_PRODUCTS,
     }
 
 
@@ -777,3 +778,10 @@ r AS (
 SELECT CASE table_name {" ".join(f"WHEN '{k}' THEN '{v}'" for k, v in _REJECT_SETS.items())} END AS table_name,
        reject_reason, row_count::BIGINT AS row_count
 FROM r WHERE table_name IN ({", ".join(f"'{k}'" for k in _REJECT_SETS)}) AND row_count > 0"""
+
+# The job reports exact line counts, so the reference states them exactly.
+HOT_PRODUCTS = f"""
+WITH i AS ({_SILVER_ITEMS}), n AS (SELECT count(*) AS total FROM i)
+SELECT product_id, count(*)::BIGINT AS approx_lines FROM i
+WHERE product_id IS NOT NULL GROUP BY product_id
+HAVING count(*) >= 0.01 * (SELECT total FROM n)"""

@@ -764,6 +764,7 @@ def gold_count_queries() -> dict[str, str]:
         "gold_layer": GOLD_TABLE_COUNTS_IN_FILE_ORDER,
         "records_processed": GOLD_ROWS_TOTAL_IN_FILE_ORDER,
         "scd_layer": SCD_TABLE_COUNTS_IN_FILE_ORDER,
+        "warehouse_load": WAREHOUSE_TABLES_IN_FILE_ORDER,
     }
 
 
@@ -785,3 +786,23 @@ WITH i AS ({_SILVER_ITEMS}), n AS (SELECT count(*) AS total FROM i)
 SELECT product_id, count(*)::BIGINT AS approx_lines FROM i
 WHERE product_id IS NOT NULL GROUP BY product_id
 HAVING count(*) >= 0.01 * (SELECT total FROM n)"""
+
+# Columns of each Gold table, as loaded into the warehouse.
+_GOLD_WIDTHS = {
+    "dim_customer": 4,
+    "dim_customer_history": 9,
+    "dim_product": 7,
+    "dim_seller": 3,
+    "dim_geolocation": 5,
+    "dim_date": 8,
+    "fact_sales": 12,
+    "fact_reviews": 5,
+    "revenue_mart": 4,
+    "kpi_summary": 7,
+}
+
+WAREHOUSE_TABLES_IN_FILE_ORDER = (
+    f"{_GOLD_COUNTS}\nSELECT table_name, row_count::BIGINT AS row_count, "
+    f"(CASE table_name {' '.join(f'WHEN {chr(39)}{k}{chr(39)} THEN {v}' for k, v in _GOLD_WIDTHS.items())} END)::INTEGER "
+    "AS column_count FROM counts"
+)

@@ -765,6 +765,7 @@ def gold_count_queries() -> dict[str, str]:
         "records_processed": GOLD_ROWS_TOTAL_IN_FILE_ORDER,
         "scd_layer": SCD_TABLE_COUNTS_IN_FILE_ORDER,
         "warehouse_load": WAREHOUSE_TABLES_IN_FILE_ORDER,
+        "silver_layer": SILVER_COLUMNS_IN_FILE_ORDER,
     }
 
 
@@ -806,3 +807,112 @@ WAREHOUSE_TABLES_IN_FILE_ORDER = (
     f"(CASE table_name {' '.join(f'WHEN {chr(39)}{k}{chr(39)} THEN {v}' for k, v in _GOLD_WIDTHS.items())} END)::INTEGER "
     "AS column_count FROM counts"
 )
+
+
+# Every Silver column with its Spark type, for the Silver layer report.
+_SILVER_SPECS = [
+    ("customers", "shop_customers", [(c, "text") for c in CUSTOMER_COLUMNS], CUSTOMER_COLUMNS, "customer_id", True),
+    (
+        "orders",
+        "shop_orders",
+        [("order_id", "text"), ("customer_id", "text"), ("order_status", "text")] + [(c, "ts") for c in ORDER_COLUMNS[3:]],
+        ["order_id", "customer_id", "order_status", "order_purchase_timestamp"],
+        "order_id",
+        False,
+    ),
+    (
+        "order_items",
+        "order_lines",
+        [("order_id", "text"), ("order_item_id", "text"), ("product_id", "text"), ("seller_id", "text"),
+         ("shipping_limit_date", "ts"), ("price", "money"), ("freight_value", "money")],
+        ["order_id", "product_id", "seller_id", "price", "freight_value"],
+        None,
+        False,
+    ),
+    (
+        "payments",
+        "order_payments",
+        [("order_id", "text"), ("payment_sequential", "bigint"), ("payment_type", "text"),
+         ("payment_installments", "bigint"), ("payment_value", "money_number")],
+        ["order_id", "payment_type", "payment_value"],
+        None,
+        False,
+    ),
+    (
+        "reviews",
+        "order_reviews",
+        [("review_id", "text"), ("order_id", "text"), ("review_score", "double_number"),
+         ("review_comment_title", "text"), ("review_comment_message", "text"),
+         ("review_creation_date", "ts"), ("review_answer_timestamp", "ts")],
+        ["review_id", "order_id", "review_score"],
+        "review_id",
+        False,
+    ),
+    (
+        "products",
+        "catalog_products",
+        [("product_id", "text"), ("product_category_name", "text")] + [(c, "double") for c in PRODUCT_COLUMNS[2:]],
+        ["product_id"],
+        "product_id",
+        True,
+    ),
+    (
+        "translation",
+        "category_names",
+        [("product_category_name", "text"), ("product_category_name_english", "text")],
+        ["product_category_name", "product_category_name_english"],
+        None,
+        True,
+    ),
+    ("sellers", "shop_sellers", [(c, "text") for c in SELLER_COLUMNS], ["seller_id", "seller_city", "seller_state"], "seller_id", True),
+    (
+        "geolocation",
+        "zip_geo",
+        [("geolocation_zip_code_prefix", "text"), ("geolocation_lat", "double"), ("geolocation_lng", "double"),
+         ("geolocation_city", "text"), ("geolocation_state", "text")],
+        ["geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"],
+        None,
+        True,
+    ),
+]
+
+_SPARK_TYPES = {
+    "text": "string",
+    "ts": "timestamp_ntz",
+    "money": "decimal(18,2)",
+    "money_number": "decimal(18,2)",
+    "double": "double",
+    "double_number": "double",
+    "bigint": "bigint",
+}
+
+
+def _clean(col: str, kind: str) -> str:
+    if kind == "text":
+        return _strip(col)
+    if kind == "ts":
+        return _timestamp(col)
+    if kind == "money":
+        return _number(col, "DECIMAL(18,2)")
+    if kind == "money_number":
+        return f"TRY_CAST({col} AS DECIMAL(18,2))"
+    if kind == "double":
+        return _number(col, "DOUBLE")
+    return col
+
+
+def _silver_report(name: str, view: str, cols: list, critical: list, key: str | None, tokens: bool) -> str:
+    names = [c for c, _ in cols]
+    source = _validated(view, names, critical, key, tokens)
+    cleaned = ", ".join(f"{_clean(c, k)} AS {c}" for c, k in cols)
+    parts = [
+        f"SELECT '{name}' AS table_name, '{c}' AS column_name, '{_SPARK_TYPES[k]}' AS spark_type, count({c})::BIGINT AS non_null FROM t"
+        for c, k in cols
+    ] + [
+        f"SELECT '{name}', '{c}', '{t}', count(*)::BIGINT FROM t"
+        for c, t in (("pipeline_name", "string"), ("source_file", "string"), ("load_timestamp", "timestamp_ntz"))
+    ]
+    return f"SELECT * FROM (WITH t AS (SELECT {cleaned} FROM {source})\n" + "\nUNION ALL\n".join(parts) + ")"
+
+
+SILVER_COLUMNS_IN_FILE_ORDER = "\nUNION ALL\n".join(_silver_report(*spec) for spec in _SILVER_SPECS)

@@ -766,6 +766,7 @@ def gold_count_queries() -> dict[str, str]:
         "scd_layer": SCD_TABLE_COUNTS_IN_FILE_ORDER,
         "warehouse_load": WAREHOUSE_TABLES_IN_FILE_ORDER,
         "silver_layer": SILVER_COLUMNS_IN_FILE_ORDER,
+        "reject_duplicate_keys": CUSTOMER_KEY_CONFLICTS_IN_FILE_ORDER,
     }
 
 
@@ -916,3 +917,10 @@ def _silver_report(name: str, view: str, cols: list, critical: list, key: str |
 
 
 SILVER_COLUMNS_IN_FILE_ORDER = "\nUNION ALL\n".join(_silver_report(*spec) for spec in _SILVER_SPECS)
+
+CUSTOMER_KEY_CONFLICTS_IN_FILE_ORDER = f"""
+WITH s AS {_validated('shop_customers', CUSTOMER_COLUMNS, CUSTOMER_COLUMNS, None, True)},
+k AS (SELECT customer_id FROM s GROUP BY customer_id HAVING count(*) > 1)
+SELECT {", ".join(f"s.{c}" for c in CUSTOMER_COLUMNS)},
+       s._pos = min(s._pos) OVER (PARTITION BY s.customer_id) AS kept
+FROM s JOIN k ON k.customer_id = s.customer_id"""

@@ -29,6 +29,7 @@ PERCENT = 80
 BUCKETS = 128
 ROWS = 4
 MANTISSA_BITS = 10
+LEADER_ORDERS = 3
 #: Standard deviations by which an estimate may fall short of the limit.
 SLACK = 6.0
 #: The estimate only rules out pairs whose sets fill the registers.
@@ -220,8 +221,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     key = ["n_shingles", "low", "high"]
     sets = stored(named.groupBy(*key).agg(F.min("doc_id").alias("doc_id"), F.min_by("registers", "doc_id").alias("registers")), "distinct-sets")
     met = _meetings(sets)
-    # The leader differs from key to key, so that a group hangs together.
-    draw = F.xxhash64("doc_id", "key")
+    # A few orders of all documents decide who leads: a crowd that meets under
+    # many keys then has few leaders, but more than one, so it hangs together.
+    draw = F.xxhash64("doc_id", F.pmod("key", F.lit(LEADER_ORDERS)))
     leaders = met.groupBy("key").agg(F.min_by("doc_id", draw).alias("other"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     pairs = stored(met.join(leaders, "key").filter("doc_id <> other").select(F.least("doc_id", "other").alias("doc_id"), F.greatest("doc_id", "other").alias("other")).distinct(), "pairs")
     size = sets.select("doc_id", "n_shingles", "registers")

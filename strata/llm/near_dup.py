@@ -29,7 +29,7 @@ PERCENT = 80
 BUCKETS = 128
 ROWS = 4
 MANTISSA_BITS = 10
-LEADER_ORDERS = 3
+LEADER_ORDERS = 24
 #: Standard deviations by which an estimate may fall short of the limit.
 SLACK = 6.0
 #: The estimate only rules out pairs whose sets fill the registers.
@@ -168,7 +168,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
             held = binary_array(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])]))
             yield pa.record_batch([part.column("doc_id"), held], names=["doc_id", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ids, "doc_id", "left_semi")
+    # The ids grow with the corpus, so they are shuffled at every size.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ids.hint("merge"), "doc_id", "left_semi")
     sets = stored(texts.mapInArrow(full, "doc_id long, shingles binary"), "sets")
     sides = pairs.join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("other"), F.col("shingles").alias("theirs")), "other")
 
@@ -189,20 +190,31 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
 def components(links: DataFrame) -> DataFrame:
     """doc_id and component_id (the smallest doc_id reachable) of linked rows.
 
-    Every node takes the smallest label among its neighbours, then its
-    label's own label, until nothing changes. Each step is an aggregation
-    combined map-side and is written to the shared folder.
+    Every node points to its smallest neighbour; nodes follow these pointers
+    to their end and merge there, and links inside a merged node vanish. The
+    graph at least halves each time. All sums are combined map-side, and each
+    step is written to the shared folder.
     """
-    edges = stored(links.unionByName(links.select(F.col("other").alias("doc_id"), F.col("doc_id").alias("other"))).distinct(), "edges")
-    labels = stored(edges.groupBy("doc_id").agg(F.least(F.min("other"), F.col("doc_id")).alias("label")), "labels")
+    edges, found = links.select(F.col("doc_id").alias("a"), F.col("other").alias("b")), None
     while True:
-        near = edges.join(labels.select(F.col("doc_id").alias("other"), "label"), "other").groupBy("doc_id").agg(F.min("label").alias("near"))
-        own = labels.join(near, "doc_id").select("doc_id", "label", F.least("label", "near").alias("next"))
-        jump = labels.select(F.col("doc_id").alias("next"), F.col("label").alias("far"))
-        moved = stored(own.join(jump, "next", "left").select("doc_id", F.col("label").alias("old"), F.least("next", F.coalesce("far", "next")).alias("label")), "labels")
-        labels = moved.select("doc_id", "label")
-        if moved.filter("label <> old").isEmpty():
-            return labels.withColumnRenamed("label", "component_id")
+        ends = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        up = stored(ends.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("up")), "pointers")
+        while True:
+            onward = up.select(F.col("a").alias("up"), F.col("up").alias("far"))
+            moved = stored(up.join(onward, "up").select("a", F.col("far").alias("up"), (F.col("far") < F.col("up")).alias("moved")), "pointers")
+            up = moved.select("a", "up")
+            if moved.filter("moved").isEmpty():
+                break
+        step = up.select(F.col("a").alias("component_id"), "up")
+        if found is None:
+            found = up.select(F.col("a").alias("doc_id"), F.col("up").alias("component_id"))
+        else:
+            found = stored(found.join(step, "component_id", "left").select("doc_id", F.coalesce("up", "component_id").alias("component_id")), "components")
+        other = up.select(F.col("a").alias("b"), F.col("up").alias("up_b"))
+        merged = edges.join(up, "a").join(other, "b").filter("up <> up_b")
+        edges = stored(merged.select(F.least("up", "up_b").alias("a"), F.greatest("up", "up_b").alias("b")).distinct(), "edges")
+        if edges.isEmpty():
+            return found
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

@@ -67,7 +67,7 @@ def fit(docs: DataFrame, learn: Column) -> Model:
             yield pa.record_batch([pa.array([k]), pa.array([seen[k].tobytes()])], names=["lang", "seen"])
 
     seen = np.zeros((len(languages), 1 << BITS))
-    for r in sample.mapInArrow(count, "lang long, seen binary").toLocalIterator():
+    for r in sample.mapInArrow(count, "lang long, seen binary").collect():
         seen[r["lang"]] += np.frombuffer(r["seen"], np.float32)
     smooth = seen + 0.5
     return Model(languages, np.log(smooth / smooth.sum(axis=1, keepdims=True)).T.astype(np.float32))

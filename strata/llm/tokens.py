@@ -22,7 +22,7 @@ from strata.llm.batches import slices, split_lists
 
 END_ID = 0
 #: Pieces that a worker remembers before it starts afresh.
-MEMORY = 800_000
+MEMORY = 600_000
 #: Marks that often close a word and join no letter in the tokenizer's split.
 MARKS = ",.;:!?"
 

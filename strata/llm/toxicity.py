@@ -140,7 +140,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column) -> Model:
         yield pa.record_batch([pa.array([seen.tobytes()]), pa.array([rows[0]]), pa.array([rows[1]])], names=["seen", "unlabelled", "toxic"])
 
     seen, total = np.zeros((2, 1 << BITS)), np.zeros(2)
-    for row in sample.mapInArrow(count, "seen binary, unlabelled long, toxic long").toLocalIterator():
+    for row in sample.mapInArrow(count, "seen binary, unlabelled long, toxic long").collect():
         seen += np.frombuffer(row["seen"], np.int32).reshape(2, -1)
         total += row["unlabelled"], row["toxic"]
     total = np.maximum(total, 1)

@@ -166,7 +166,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     document in the files; ids are little-endian 32-bit."""
     ship_package(spark)
     blocks = spark.read.schema(BLOCK).parquet(path)
-    # One row per written part: the window over them stays small.
+    # One row of two numbers per written part: small enough for one window
+    # and to send to all tasks, so that decoded ids stay where they are.
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("part_ids"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("part", F.coalesce(F.sum("part_ids").over(before), F.lit(0)).alias("before"))
@@ -189,4 +190,4 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     decoded = blocks.drop("n_ids", "lengths").mapInArrow(documents, "part int, doc_id long, start long, ids binary")
-    return decoded.join(offsets, "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")
+    return decoded.join(F.broadcast(offsets), "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")

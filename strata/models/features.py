@@ -36,12 +36,31 @@ def order_payments_summary(s: Tables) -> DataFrame:
     )
 
 
+def customer_states(s: Tables) -> DataFrame:
+    """A number for each customer's state, in the order of state codes."""
+    state = F.col("customer_state")
+    code = F.ascii(state) * 128 + F.ascii(F.substring(state, 2, 1))
+    return drop_lineage(s["customers"]).select("customer_id", code.cast("double").alias("customer_state_code"))
+
+
+def seller_distance(s: Tables) -> DataFrame:
+    """Per order, the share of items whose seller is in the customer's state."""
+    items = drop_lineage(s["order_items"]).select("order_id", "seller_id")
+    sellers = drop_lineage(s["sellers"]).select("seller_id", "seller_state")
+    homes = drop_lineage(s["orders"]).select("order_id", "customer_id")
+    homes = homes.join(drop_lineage(s["customers"]).select("customer_id", "customer_state"), "customer_id")
+    near = (F.col("seller_state") == F.col("customer_state")).cast("double")
+    return items.join(sellers, "seller_id").join(homes, "order_id").groupBy("order_id").agg(F.avg(near).alias("same_state_items"))
+
+
+#: Known when the order is placed; nothing here may come from a later time.
 PURCHASE_TIME_FEATURES = [
     "estimated_days",
     "purchase_month",
     "purchase_dow",
     "purchase_hour",
-    "approval_hours",
+    "customer_state_code",
+    "same_state_items",
     "n_items",
     "n_sellers",
     "n_products",
@@ -54,6 +73,7 @@ PURCHASE_TIME_FEATURES = [
 ]
 
 DELIVERY_FEATURES = [
+    "approval_hours",
     "status_delivered",
     "status_canceled",
     "status_unavailable",
@@ -95,7 +115,8 @@ def order_features(s: Tables) -> DataFrame:
         ],
         F.greatest(elapsed_days(estimated, delivered), F.lit(0)).cast("double").alias("days_late_positive"),
     )
-    out = base.join(order_items_summary(s), "order_id", "left").join(order_payments_summary(s), "order_id", "left")
+    out = base.join(customer_states(s), "customer_id", "left").join(seller_distance(s), "order_id", "left")
+    out = out.join(order_items_summary(s), "order_id", "left").join(order_payments_summary(s), "order_id", "left")
     numeric = PURCHASE_TIME_FEATURES + DELIVERY_FEATURES
     return out.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(-1.0)) for c in numeric})
 

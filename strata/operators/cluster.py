@@ -33,6 +33,8 @@ def kmeans_fixed_point(
     model = KMeans(
         k=k_eff, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features", predictionCol="_c"
     ).fit(features)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means still moved its centers after {max_iter} iterations")
     assigned = model.transform(features).select(id_col, x, y, "_c")
     centers = assigned.groupBy("_c").agg(F.avg(x).alias(f"center_{x}"), F.avg(y).alias(f"center_{y}"))
     # At most k rows: renumbering them with one small window is bounded.

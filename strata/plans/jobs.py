@@ -8,6 +8,7 @@ that write layers keep them under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,8 +57,13 @@ def _silver(spark: SparkSession, data_dir: str, *names: str) -> m.Tables:
 
 
 def _business(spark: SparkSession, data_dir: str, windows: bool = True) -> DataFrame:
-    s = m.silver_tables(spark, data_dir)
-    return m.business_rows(m.sales_dataset(s), windows=windows)
+    sales = m.sales_dataset(m.silver_tables(spark, data_dir))
+    if windows:
+        # Per-customer scans read their rows twice; the joins run once.
+        path = f"{r.work_root(spark, 'sales')}/{uuid.uuid4().hex}"
+        write_parquet(sales, path)
+        sales = spark.read.parquet(path)
+    return m.business_rows(sales, windows=windows)
 
 
 def _layout(spark: SparkSession, name: str) -> r.Layout:
@@ -151,21 +157,29 @@ BUSINESS_COLUMNS = (
 
 
 def business_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _business(spark, data_dir).select(*BUSINESS_COLUMNS)
+    """Write the sales rows with their derived columns, and both marts built
+    from these rows; return the sales rows as written."""
+    root = r.work_root(spark, "business_layer")
+    write_parquet(_business(spark, data_dir), f"{root}/sales")
+    rows = spark.read.parquet(f"{root}/sales")
+    write_parquet(m.revenue_mart(rows), f"{root}/revenue_mart")
+    write_parquet(m.kpi_summary(rows), f"{root}/kpi_summary")
+    running = F.col("running_customer_sales").cast("decimal(18,2)").alias("running_customer_sales")
+    return rows.select(*(running if c == "running_customer_sales" else c for c in BUSINESS_COLUMNS))
 
 
 def scd_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _business(spark, data_dir, windows=False)
-    return _union(
-        [
-            m.dim_customer(rows).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit("dim_customer").alias("table_name"), "row_count"
-            ),
-            rows.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit("dim_customer_history").alias("table_name"), "row_count"
-            ),
-        ]
-    )
+    """Write the customer dimension and the customer history, built from one
+    set of sales rows; report the rows of each."""
+    root = r.work_root(spark, "scd_layer")
+    write_parquet(_business(spark, data_dir, windows=False), f"{root}/sales")
+    rows = spark.read.parquet(f"{root}/sales")
+    counts = []
+    for name, table in (("dim_customer", m.dim_customer(rows)), ("dim_customer_history", m.dim_customer_history(rows))):
+        write_parquet(table, f"{root}/{name}")
+        written = spark.read.parquet(f"{root}/{name}")
+        counts.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
+    return _union(counts)
 
 
 def gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,9 +245,10 @@ def sink_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = []
     for n in names:
         path = f"{root}/{CONTRACTS[n].source}"
-        write_rejects(m.validate_table(raw[n], CONTRACTS[n]).rejects, path)
+        rejects = m.validate_table(raw[n], CONTRACTS[n]).rejects
+        write_rejects(rejects, path)
         frames.append(
-            read_rejects(spark, path)
+            read_rejects(spark, path, rejects.columns)
             .groupBy(REASON)
             .agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(CONTRACTS[n].source).alias("table_name"), REASON, "row_count")

@@ -79,9 +79,14 @@ def write_rejects(rejects: DataFrame, path: str, reason_col: str = "reject_reaso
     )
 
 
-def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    """Read reject sets written by ``write_rejects`` (every value as text)."""
-    return spark.read.options(header="true", escape='"', multiLine="true").csv(path)
+def read_rejects(spark: SparkSession, path: str, columns: list[str], reason_col: str = "reject_reason") -> DataFrame:
+    """Read reject sets written by ``write_rejects``, every value as text.
+
+    ``columns`` are those of the written frame; naming them makes the sets of
+    a clean table, which left no files, read as an empty frame."""
+    names = [c for c in columns if c not in (ORD, reason_col)]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*names, reason_col]])
+    return spark.read.schema(schema).options(header="true", escape='"', multiLine="true").csv(path)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> int:

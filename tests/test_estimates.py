@@ -103,3 +103,14 @@ def test_late_delivery_model_beats_chance(spark, sf001):
     ).first()
     assert out[0] == out[1] == s["orders"].count()
     assert 0.0 <= out[2] <= out[3] <= 1.0
+
+
+def test_purchase_time_features_come_from_no_later_time(spark, sf001):
+    from strata.models.features import PURCHASE_TIME_FEATURES, order_features
+
+    s = m.silver_tables(spark, sf001, ("orders", "order_items", "payments", "sellers", "customers"))
+    later = ("order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date", "order_status")
+    blank = {c: F.lit(None).cast(s["orders"].schema[c].dataType) for c in later}
+    features = order_features(s).select("order_id", *PURCHASE_TIME_FEATURES)
+    unknown = order_features({**s, "orders": s["orders"].withColumns(blank)}).select("order_id", *PURCHASE_TIME_FEATURES)
+    assert features.exceptAll(unknown).isEmpty()

@@ -27,13 +27,13 @@ def test_rejects_round_trip_keeps_values(spark, tmp_path):
     )
     path = str(tmp_path / "rejects")
     assert write_rejects(df, path) == len(AWKWARD)
-    back = read_rejects(spark, path)
+    back = read_rejects(spark, path, df.columns)
     assert "_ord" not in back.columns
     got = sorted((r.id, r.text, r.reject_reason) for r in back.collect())
     assert got == sorted(AWKWARD)
     # A second write with fewer reasons replaces the earlier sets entirely.
     write_rejects(df.where("reject_reason = 'nulls'"), path)
-    assert sorted(r.reject_reason for r in read_rejects(spark, path).collect()) == ["nulls", "nulls"]
+    assert sorted(r.reject_reason for r in read_rejects(spark, path, df.columns).collect()) == ["nulls", "nulls"]
 
 
 def test_parquet_overwrite_replaces(spark, tmp_path):
@@ -57,3 +57,10 @@ def test_jdbc_round_trip_keeps_types_and_nulls(spark):
     back = read_jdbc(spark, url, "round_trip", props)
     assert back.columns == df.columns
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_rejects_of_a_clean_table_read_as_no_rows(spark, tmp_path):
+    none = spark.createDataFrame([], "a string, reject_reason string")
+    write_rejects(none, str(tmp_path / "clean"))
+    back = read_rejects(spark, str(tmp_path / "clean"), none.columns)
+    assert back.columns == ["a", "reject_reason"] and back.count() == 0

@@ -63,12 +63,13 @@ def fit(docs: DataFrame, learn: Column) -> Model:
             for k in range(len(languages)):
                 uses = np.bincount(words.codes[of_word == k], minlength=len(words.vocabulary))
                 seen[k] += np.bincount(slots, uses[owner], minlength=1 << BITS)
-        for k in range(len(languages)):
-            yield pa.record_batch([pa.array([k]), pa.array([seen[k].tobytes()])], names=["lang", "seen"])
+        lang, slot = np.nonzero(seen)
+        yield pa.record_batch([pa.array(lang), pa.array(slot), pa.array(seen[lang, slot].astype(np.float64))], names=["lang", "slot", "uses"])
 
     seen = np.zeros((len(languages), 1 << BITS))
-    for r in sample.mapInArrow(count, "lang long, seen binary").collect():
-        seen[r["lang"]] += np.frombuffer(r["seen"], np.float32)
+    # Summed before they reach the driver: one row per language and slot.
+    counted = sample.mapInArrow(count, "lang long, slot long, uses double").groupBy("lang", "slot").agg(F.sum("uses").alias("uses")).toPandas()
+    seen[counted["lang"].to_numpy(np.int64), counted["slot"].to_numpy(np.int64)] = counted["uses"].to_numpy(np.float64)
     smooth = seen + 0.5
     return Model(languages, np.log(smooth / smooth.sum(axis=1, keepdims=True)).T.astype(np.float32))
 

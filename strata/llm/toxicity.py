@@ -34,6 +34,10 @@ SAMPLE = 12_000
 SAMPLE_TASKS = 12
 
 
+#: The slot after all features counts the documents.
+TOTAL = 1 << BITS
+
+
 class Model(NamedTuple):
     slots: np.ndarray
     weights: np.ndarray
@@ -137,13 +141,19 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column) -> Model:
             for k in (0, 1):
                 seen[k] += np.bincount(slot[kind[text] == k], minlength=1 << BITS).astype(np.int32)
                 rows[k] += int((kind == k).sum())
-        yield pa.record_batch([pa.array([seen.tobytes()]), pa.array([rows[0]]), pa.array([rows[1]])], names=["seen", "unlabelled", "toxic"])
-
-    seen, total = np.zeros((2, 1 << BITS)), np.zeros(2)
-    for row in sample.mapInArrow(count, "seen binary, unlabelled long, toxic long").collect():
-        seen += np.frombuffer(row["seen"], np.int32).reshape(2, -1)
-        total += row["unlabelled"], row["toxic"]
-    total = np.maximum(total, 1)
+        used = np.flatnonzero(seen.any(axis=0))
+        slots = np.append(used, TOTAL)
+        yield pa.record_batch(
+            [pa.array(slots), *(pa.array(np.append(seen[k, used], rows[k]).astype(np.int64)) for k in (0, 1))],
+            names=["slot", "unlabelled", "toxic"],
+        )
+
+    # Summed before they reach the driver: one row per slot, whatever the tasks.
+    counted = sample.mapInArrow(count, "slot long, unlabelled long, toxic long")
+    counted = counted.groupBy("slot").agg(F.sum("unlabelled").alias("unlabelled"), F.sum("toxic").alias("toxic")).toPandas()
+    seen = np.zeros((2, TOTAL + 1))
+    seen[:, counted["slot"].to_numpy(np.int64)] = counted[["unlabelled", "toxic"]].to_numpy(np.float64).T
+    seen, total = seen[:, :TOTAL], np.maximum(seen[:, TOTAL], 1)
     share = seen / total[:, None]
     spread = np.sqrt(np.maximum(seen.sum(axis=0), 1) / total.sum() * (1 / total).sum())
     standing = np.where((seen[1] >= 3) & (share[1] > 2 * share[0]), (share[1] - share[0]) / spread, 0)

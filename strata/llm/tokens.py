@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +22,10 @@ from strata.llm.batches import slices, split_lists
 END_ID = 0
 #: Pieces that a worker remembers before it starts afresh.
 MEMORY = 600_000
-#: Marks that often close a word and join no letter in the tokenizer's split.
-MARKS = ",.;:!?"
-
-
-def _byte_letters() -> dict[int, int]:
-    """The letter that stands for each byte in byte-level vocabularies:
-    visible Latin-1 characters for themselves, the rest from U+0100 on."""
-    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = [b for b in range(256) if b not in visible]
-    return {b: 256 + n for n, b in enumerate(hidden)}
-
-
-BYTE_LETTERS = _byte_letters()
-SPACE_LETTER = chr(BYTE_LETTERS[32])
+#: Pieces that are encoded as one text.
+JOINT = 2_000
+#: The letter that stands for a space in byte-level vocabularies.
+SPACE_LETTER = "\u0120"
 
 _encoders: dict[int, "Encoder"] = {}
 
@@ -55,12 +44,14 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
-        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
+        names = self.tokenizer.get_vocab(with_added_tokens=True)
+        #: Whether a token starts with a space.
+        self.opens = np.zeros(max(names.values()) + 1, bool)
+        self.opens[[i for name, i in names.items() if name[0] == SPACE_LETTER]] = True
         self._forget()
 
     def _forget(self) -> None:
         self.slot: dict[str, int] = {}
-        self.marks: dict[str, list[int]] = {}
         #: Slots of pieces that end in white space.
         self.loose: set[int] = set()
         self.ids = np.empty(1 << 20, np.uint32)
@@ -68,49 +59,36 @@ class Encoder:
         #: The ids of slot i are ids[begins[i]:begins[i + 1]].
         self.begins = np.zeros(1 << 18, np.int64)
 
-    def _word(self, word: str) -> list[int]:
-        """Ids of one word with its leading space, or of one run of marks:
-        the tokenizer's pattern leaves these in one part, so its merge model
-        takes them directly."""
-        letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
-        if word[0] == " ":
-            letters = SPACE_LETTER + letters[1:]
-        return [t.id for t in self.tokenizer.model.tokenize(letters)]
-
-    def _piece(self, piece: str) -> list[int]:
-        word = piece.rstrip(MARKS)
-        if word.isalpha() or word[:1] == " " and word[1:].isalpha():
-            if len(word) == len(piece):
-                return self._word(word)
-            tail = piece[len(word) :]
-            if tail not in self.marks:
-                self.marks[tail] = self._word(tail)
-            return self._word(word) + self.marks[tail]
-        above, line, below = piece.partition("\n")
-        if line and above and below and not above[-1].isspace() and not below[0].isspace():
-            return [*self._piece(above), self.line_end, *self._piece(below)]
-        return self.tokenizer.encode(piece, add_special_tokens=False).ids
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, np.uint32) for e in found]
+
+    def _remember(self, pieces: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        first, last = len(self.slot), len(self.slot) + len(pieces)
+        while last >= len(self.begins):
+            self.begins = np.concatenate([self.begins, np.empty_like(self.begins)])
+        while self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
+        self.ids[self.used : self.used + len(ids)] = ids
+        self.begins[first + 1 : last + 1] = self.used + np.cumsum(sizes)
+        self.used += len(ids)
+        self.slot.update(zip(pieces, range(first, last)))
 
     def _slots(self, pieces: list[str]) -> np.ndarray:
         known = self.slot
-        new = [p for p in pieces if p not in known]
-        if new:
-            new = list(dict.fromkeys(new))
-            found: list[int] = []
-            ends = []
-            for p in new:
-                found += self._piece(p)
-                ends.append(len(found))
-            first, last = len(known), len(known) + len(new)
-            while last >= len(self.begins):
-                self.begins = np.concatenate([self.begins, np.empty_like(self.begins)])
-            while self.used + len(found) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-            self.ids[self.used : self.used + len(found)] = found
-            self.begins[first + 1 : last + 1] = self.used + np.array(ends)
-            self.loose.update(known_as for known_as, p in zip(range(first, last), new) if p[-1:].isspace())
-            self.used += len(found)
-            known.update(zip(new, range(first, last)))
+        joint, single = [], []
+        for p in dict.fromkeys(pieces):
+            if p not in known:
+                (joint if p[:1] == " " and not p[-1].isspace() else single).append(p)
+        if joint:
+            # Encoded as a few long texts: only a piece's first token starts
+            # with a space, so these tokens part the pieces again.
+            ids = np.concatenate(self._encode(["".join(joint[i : i + JOINT]) for i in range(0, len(joint), JOINT)]))
+            self._remember(joint, ids, np.diff(np.append(np.flatnonzero(self.opens[ids]), len(ids))))
+        if single:
+            self.loose.update(len(known) + i for i, p in enumerate(single) if p[-1:].isspace())
+            found = self._encode(single)
+            self._remember(single, np.concatenate(found), np.array([len(ids) for ids in found]))
         return np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

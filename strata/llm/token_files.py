@@ -26,7 +26,8 @@ BLOCK_IDS = 2_000_000
 ROUNDS = 8
 #: A pair is worth a rule from this many places in a block on.
 FREQUENT = 24
-TABLE_BITS = 20
+#: Slots that pairs are counted in: few enough to stay in a core's cache.
+TABLE_BITS = 17
 
 BLOCK = (
     "part int, part_start long, n_ids long, doc_ids array<long>, starts binary,"

@@ -20,8 +20,9 @@ import pyarrow.compute as pc
 from strata.llm.batches import slices, split_lists
 
 END_ID = 0
-#: Pieces that a worker remembers before it starts afresh.
-MEMORY = 600_000
+#: Pieces that a worker remembers before it starts afresh, at about 200 bytes
+#: each. Half of a task's new pieces come again in the next one.
+MEMORY = 1_200_000
 #: Pieces that are encoded as one text.
 JOINT = 2_000
 #: The letter that stands for a space in byte-level vocabularies.

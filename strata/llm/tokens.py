@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -77,10 +79,20 @@ class Encoder:
 
     def _slots(self, pieces: list[str]) -> np.ndarray:
         known = self.slot
-        joint, single = [], []
+        plain, joint, single = [], [], []
         for p in dict.fromkeys(pieces):
             if p not in known:
-                (joint if p[:1] == " " and not p[-1].isspace() else single).append(p)
+                if p[:1] != " " or p[-1].isspace():
+                    single.append(p)
+                else:
+                    (plain if p.isascii() and p[1:].isalpha() else joint).append(p)
+        if plain:
+            # One part each in the tokenizer's split: its merge model suffices.
+            merge = self.tokenizer.model.tokenize
+            found = [merge(SPACE_LETTER + p[1:]) for p in plain]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(found)), np.uint32, sizes.sum())
+            self._remember(plain, ids, sizes)
         if joint:
             # Encoded as a few long texts: only a piece's first token starts
             # with a space, so these tokens part the pieces again.

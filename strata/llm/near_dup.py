@@ -3,10 +3,11 @@
 A document is its set of distinct word shingles. Shingles are dealt to
 buckets by hash; each bucket keeps a compressed register of its smallest
 value: the number of leading zeros and a few mantissa bits. Documents that
-share a band of registers meet; each is compared with one leader of the
-band, never with all others, so large groups of copies cost one comparison
-per member. The register match rate, corrected for chance collisions, gives
-a first estimate of similarity; pairs that pass are confirmed on full sets.
+share a band of registers meet. First each is compared with one leader of the
+band, the document that meets most others, so large groups of copies cost one
+comparison per member. Then all pairs that met and are not connected yet are
+settled, the likeliest first. The register match rate, corrected for chance
+collisions, rules out most of them; the rest are compared on full sets.
 """
 
 from __future__ import annotations
@@ -15,8 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.batches import mix, slices, text_hashes, words_of
@@ -29,11 +29,17 @@ PERCENT = 80
 BUCKETS = 128
 ROWS = 4
 MANTISSA_BITS = 10
-LEADER_ORDERS = 24
 #: Standard deviations by which an estimate may fall short of the limit.
 SLACK = 6.0
-#: The estimate only rules out pairs whose sets fill the registers.
-ESTIMATE_FROM = 512
+#: The estimate never rules out pairs with a smaller set.
+ESTIMATE_FROM = 64
+#: Estimates down to which open pairs are compared, step by step: links found
+#: in one step connect most pairs of the next.
+STEPS = (0.85, 0.7, 0.0)
+#: Documents under one key that a single task compares with each other.
+CROWD = 500
+#: Pairs that are held in memory at once.
+PAIRS = 1 << 16
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -91,14 +97,12 @@ BORROWS = np.stack([np.argsort(mix(np.arange(BUCKETS, dtype=np.uint64) + np.uint
 
 
 def band_keys(packed: np.ndarray) -> np.ndarray:
-    """Keys under which documents meet: each band of registers, and each band
-    with its successor, which splits crowds that share one passage only."""
+    """Keys under which documents meet, one for each band of registers."""
     rows = packed.reshape(-1, BUCKETS // ROWS, ROWS).astype(np.uint64)
     keys = np.broadcast_to(np.arange(BUCKETS // ROWS, dtype=np.uint64), rows.shape[:2])
     for k in range(ROWS):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k] + np.uint64(1))
-    double = mix(keys ^ np.roll(keys, 1, axis=1) * np.uint64(3))
-    return np.concatenate([keys, double], axis=1)
+    return keys
 
 
 def similarity_estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -109,6 +113,17 @@ def similarity_estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.clip(((a == b).mean(axis=1) - luck) / (1 - luck), 0, 1)
 
 
+def likely(estimate: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of ``a`` and ``b`` shingles with this estimate can share
+    ``percent`` of their union. Small sets leave buckets empty; a value that
+    several registers borrow counts for fewer independent ones."""
+    limit, most = percent / 100, np.maximum(a, b)
+    filled = BUCKETS * -np.expm1(-np.maximum(most, 1) / BUCKETS)
+    registers = BUCKETS**2 / (BUCKETS**2 / filled + BUCKETS - filled)
+    near = estimate >= limit - SLACK * np.sqrt(limit * (1 - limit) / registers)
+    return (100 * np.minimum(a, b) >= percent * most) & (near | (np.minimum(a, b) < ESTIMATE_FROM))
+
+
 def sketches(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, n_shingles, a 128-bit key of the whole set, and registers."""
 
@@ -126,14 +141,17 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(sketch, "doc_id long, n_shingles long, low long, high long, registers binary")
 
 
+def _register_rows(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, BUCKETS)
+
+
 def _meetings(sets: DataFrame) -> DataFrame:
-    """(key, doc_id, n_shingles, registers) for every key of every set."""
+    """(doc_id, key) for every key of every set."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                packed = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16).reshape(-1, BUCKETS)
-                keys = band_keys(packed).view(np.int64)
+                keys = band_keys(_register_rows(batch.column("registers"))).view(np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]), pa.array(keys.ravel()))
                 yield pa.record_batch([batch.column("doc_id"), lists], names=["doc_id", "keys"])
 
@@ -145,22 +163,96 @@ def _likely(pairs: DataFrame, percent: int) -> DataFrame:
     """Pairs whose estimated similarity does not rule them out."""
 
     def pruned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        limit = percent / 100
-        limit -= SLACK * np.sqrt(limit * (1 - limit) / BUCKETS)
+        for batch in batches:
+            if batch.num_rows:
+                estimate = similarity_estimate(*(_register_rows(batch.column(c)) for c in ("registers", "other_registers")))
+                keep = likely(estimate, batch.column("n_shingles").to_numpy(), batch.column("other_n").to_numpy(), percent)
+                yield batch.select(["doc_id", "other"]).filter(pa.array(keep))
+
+    return pairs.mapInArrow(pruned, "doc_id long, other long")
+
+
+def _open(members: DataFrame, *key: str) -> DataFrame:
+    """Members of the keys under which several components meet, and how many."""
+    groups = members.groupBy(*key).agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.count(F.lit(1)).alias("members"))
+    return members.join(groups.filter("low < high").drop("low", "high"), list(key))
+
+
+def _open_pairs(members: DataFrame, sets: DataFrame, percent: int, least: float, below: float) -> DataFrame:
+    """Likely pairs of documents that meet under a key, are in different
+    components and have an estimate from ``least`` to under ``below``.
+
+    ``members`` has key, doc_id and component_id. A crowded key is split by
+    each later band of registers. What is crowded still is dealt to parts,
+    and every two parts meet in a task.
+    """
+    sketch = sets.select("doc_id", "n_shingles", "registers")
+    groups = stored(_open(members, "key"), "open-keys")
+
+    def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                keys = band_keys(_register_rows(batch.column("registers"))).view(np.int64)
+                first = (keys == batch.column("key").to_numpy()[:, None]).argmax(axis=1)
+                row, band = np.nonzero(np.arange(keys.shape[1]) > first[:, None])
+                yield pa.record_batch([*batch.select(["key", "doc_id", "component_id"]).take(pa.array(row)).columns, pa.array(keys[row, band])], names=["key", "doc_id", "component_id", "second"])
+
+    crowded = groups.filter(F.col("members") > CROWD).drop("members").join(sketch.drop("n_shingles"), "doc_id")
+    split = _open(crowded.mapInArrow(later, "key long, doc_id long, component_id long, second long"), "key", "second")
+    groups = groups.filter(F.col("members") <= CROWD).withColumn("second", F.col("key")).unionByName(split)
+    parts = F.ceil(F.col("members") / CROWD)
+    groups = groups.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts)).withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    task = ["key", "second", "low", "high"]
+    groups = groups.select("key", "second", F.least("part", "met").alias("low"), F.greatest("part", "met").alias("high"), "part", "doc_id", "component_id")
+    rows = groups.join(sketch, "doc_id").repartition(*task).sortWithinPartitions(*task)
+
+    def compared(table: pa.Table, ends: np.ndarray) -> Iterator[pa.RecordBatch]:
+        key, second, low, high, part, doc, component, n = (table.column(c).to_numpy() for c in (*task, "part", "doc_id", "component_id", "n_shingles"))
+        packed = _register_rows(table.column("registers"))
+        keys = band_keys(packed)
+        last = (keys.view(np.int64) == second[:, None]).argmax(axis=1)
+        bands = np.arange(keys.shape[1])
+        partners = ends - np.arange(len(ends)) - 1
+        total = np.concatenate([[0], np.cumsum(partners)])
+        at = 0
+        while at < len(ends):
+            to = max(at + 1, int(np.searchsorted(total, total[at] + PAIRS, "right")) - 1)
+            a = np.repeat(np.arange(at, to), partners[at:to])
+            b = a + 1 + np.arange(len(a)) - (total[a] - total[at])
+            keep = (component[a] != component[b]) & ((low[a] == high[a]) | (part[a] != part[b]))
+            a, b = a[keep], b[keep]
+            # A pair that meets under several keys counts under the first.
+            shared = ((keys[a] == keys[b]) & (bands <= last[a][:, None])).sum(axis=1)
+            keep = shared == 1 + (key[a] != second[a])
+            a, b = a[keep], b[keep]
+            estimate = similarity_estimate(packed[a], packed[b])
+            keep = (estimate >= least) & (estimate < below) & likely(estimate, n[a], n[b], percent)
+            x, y = doc[a[keep]], doc[b[keep]]
+            yield pa.record_batch([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["doc_id", "other"])
+            at = to
+
+    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, BUCKETS) for c in ("registers", "other_registers"))
-            small = pc.less(batch.column("n_shingles"), ESTIMATE_FROM).to_numpy(zero_copy_only=False)
-            keep = pa.array((similarity_estimate(a, b) >= limit) | small)
-            yield batch.select(["doc_id", "other"]).filter(keep)
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([held, table]) if held else table
+            names = np.stack([table.column(c).to_numpy() for c in task])
+            starts = np.concatenate([[0], 1 + np.flatnonzero((names[:, 1:] != names[:, :-1]).any(axis=0))])
+            # The last group may go on in the next batch.
+            ends = np.repeat(starts[1:], np.diff(starts))
+            if len(ends):
+                yield from compared(table.slice(0, len(ends)), ends)
+            held = table.slice(len(ends))
+        if held:
+            yield from compared(held, np.full(held.num_rows, held.num_rows))
 
-    return pairs.mapInArrow(pruned, "doc_id long, other long")
+    return rows.mapInArrow(paired, "doc_id long, other long")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs whose full sets share at least ``percent`` of their union."""
-    ids = pairs.select("doc_id").unionByName(pairs.select(F.col("other").alias("doc_id"))).distinct()
+def _shingles(ids: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The full shingle sets of the documents in ``ids``."""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -170,7 +262,11 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
 
     # The ids grow with the corpus, so they are shuffled at every size.
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ids.hint("merge"), "doc_id", "left_semi")
-    sets = stored(texts.mapInArrow(full, "doc_id long, shingles binary"), "sets")
+    return stored(texts.mapInArrow(full, "doc_id long, shingles binary"), "sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose full sets share at least ``percent`` of their union."""
     sides = pairs.join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("other"), F.col("shingles").alias("theirs")), "other")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,17 +329,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     key = ["n_shingles", "low", "high"]
     sets = stored(named.groupBy(*key).agg(F.min("doc_id").alias("doc_id"), F.min_by("registers", "doc_id").alias("registers")), "distinct-sets")
     met = _meetings(sets)
-    # A few orders of all documents decide who leads: a crowd that meets under
-    # many keys then has few leaders, but more than one, so it hangs together.
-    draw = F.xxhash64("doc_id", F.pmod("key", F.lit(LEADER_ORDERS)))
-    leaders = met.groupBy("key").agg(F.min_by("doc_id", draw).alias("other"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    pairs = stored(met.join(leaders, "key").filter("doc_id <> other").select(F.least("doc_id", "other").alias("doc_id"), F.greatest("doc_id", "other").alias("other")).distinct(), "pairs")
+    shared = met.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    met = stored(met.join(shared, "key"), "meetings")
+    # Of copies that differ from each other more than from their original, the
+    # original meets most, and it leads wherever it is.
+    ranks = met.groupBy("doc_id").agg(F.sum("n").alias("rank"))
+    leaders = met.join(ranks, "doc_id").groupBy("key").agg(F.max(F.struct("rank", "doc_id"))["doc_id"].alias("other"))
+    pairs = met.join(leaders, "key").filter("doc_id <> other").select(F.least("doc_id", "other").alias("doc_id"), F.greatest("doc_id", "other").alias("other")).distinct()
     size = sets.select("doc_id", "n_shingles", "registers")
     other = sets.select(F.col("doc_id").alias("other"), F.col("n_shingles").alias("other_n"), F.col("registers").alias("other_registers"))
-    possible: Column = 100 * F.least("n_shingles", "other_n") >= percent * F.greatest("n_shingles", "other_n")
-    likely = stored(_likely(pairs.join(size, "doc_id").join(other, "other").filter(possible).select("doc_id", "other", "n_shingles", "registers", "other_registers"), percent), "likely-pairs")
-    links = stored(_confirmed(likely, docs, shingle_words, percent), "links")
+    pairs = stored(_likely(pairs.join(size, "doc_id").join(other, "other"), percent), "likely-pairs")
+    full = _shingles(ranks.select("doc_id"), docs, shingle_words)
+    links = stored(_confirmed(pairs, full, percent), "links")
     joined = components(links)
+    for least, below in zip(STEPS, (2.0, *STEPS)):
+        members = met.select("key", "doc_id").join(joined, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        pairs = stored(_open_pairs(members, sets, percent, least, below), "open-pairs")
+        found = stored(_confirmed(pairs, full, percent), "links")
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            joined = components(links)
     classes = sets.select(*key, "doc_id").join(joined, "doc_id", "left").select(*key, F.coalesce("component_id", "doc_id").alias("component_id"))
     out = rows.select("doc_id", *key).join(classes, key, "left")
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id"))

@@ -108,6 +108,33 @@ def test_near_duplicates_equal_brute_force(docs, texts, size):
     assert (rows.kept == (rows.index == rows.component_id)).all()
 
 
+def test_copies_linked_only_by_their_original_form_one_group(spark):
+    """Invented copies of one text, each with three words of its own: like the
+    original by 0.8 or more, but mostly not like each other."""
+    draw = random.Random(11)
+    original = [f"w{i}" for i in range(200)]
+    copies = [original]
+    for i in range(1000):
+        words = list(original)
+        for at in draw.sample(range(5, 195), 3):
+            words[at] = f"own{i}x{at}"
+        copies.append(words)
+    rows = [((i * 7919 + 500) % 1001, " ".join(words)) for i, words in enumerate(copies)]
+    found = near_dup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert {r.component_id for r in found.collect()} == {0}
+
+
+def test_every_pair_of_a_crowded_key_is_settled(spark, monkeypatch):
+    """Invented texts that share a long passage, some of them in like pairs."""
+    monkeypatch.setattr(near_dup, "CROWD", 20)
+    passage, rows = [f"p{i}" for i in range(150)], []
+    for i in range(150):
+        words = [*passage, *(f"own{i}x{k}" for k in range(60))]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:-9], *(f"end{i}x{k}" for k in range(9))]))]
+    found = near_dup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(300)}
+
+
 def test_later_copies_of_a_passage_go(docs, texts):
     rows = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
     holders = [i for i, r in rows.items() if PASSAGE in (r.text or "")]

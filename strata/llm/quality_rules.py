@@ -17,7 +17,7 @@ from strata.llm.storage import stored
 SPACE = r"[\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\f\r"
 WINDOW = 5
-#: Groups with fewer documents are judged together.
+#: Groups with fewer documents are held against their language or all.
 GROUP_ROWS = 400
 #: Share of each group that the estimate rests on.
 CORE = 0.75
@@ -114,7 +114,8 @@ def _estimate(rows: DataFrame) -> DataFrame:
 def _distances(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Squared Mahalanobis distance of each row to its cell's centre."""
     names = list(FLOORS)
-    out = rows.drop("distance").join(model, "cell")
+    # One row per cell is small, while one cell may hold the whole table.
+    out = rows.drop("distance").join(F.broadcast(model), "cell")
     for i, a in enumerate(names):
         rest = F.col(a) - F.col(f"m_{a}")
         for b in names[:i]:
@@ -130,7 +131,8 @@ def judge(docs: DataFrame) -> DataFrame:
     words, or over a fifth of the words in repeated windows; such documents
     are rejected and don't count for the estimate. The others are judged by
     distance within their language and source; small groups, and rows with a
-    null in either, are judged by language or all together.
+    null in either, are held against all sound documents of their language, or
+    of the whole table where the language is small or null.
     """
     counted = stored(text_statistics(docs), "statistics")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
@@ -138,23 +140,28 @@ def judge(docs: DataFrame) -> DataFrame:
     sound = counted.filter("not base_failed")
     sizes = stored(sound.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n")), "sizes")
     by_lang = sizes.groupBy("lang").agg(F.sum("n").alias("all_n")).withColumnRenamed("lang", "its_lang")
-    pair = F.concat_ws("\x00", F.lit("pair"), "lang", "source")
-    cell = F.when((F.col("n") >= GROUP_ROWS) & F.col("source").isNotNull() & F.col("lang").isNotNull(), pair)
-    cell = cell.when((F.col("all_n") >= GROUP_ROWS) & F.col("lang").isNotNull(), F.concat_ws("\x00", F.lit("lang"), "lang")).otherwise(F.lit("all"))
-    cells = sizes.join(by_lang, F.col("lang").eqNullSafe(F.col("its_lang"))).select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), cell.alias("cell"))
+    pair, lang = F.concat_ws("\x00", F.lit("pair"), "lang", "source"), F.concat_ws("\x00", F.lit("lang"), "lang")
+    own = F.when((F.col("n") >= GROUP_ROWS) & F.col("source").isNotNull() & F.col("lang").isNotNull(), pair)
+    own = own.when((F.col("all_n") >= GROUP_ROWS) & F.col("lang").isNotNull(), lang).otherwise(F.lit("all"))
+    groups = sizes.join(by_lang, F.col("lang").eqNullSafe(F.col("its_lang")))
+    groups = stored(groups.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), own.alias("own"), F.when(F.col("lang").isNotNull(), lang).alias("wider")), "groups")
+    # A document is judged in one cell, but counts for the estimate of every
+    # wider cell that some small group is judged in.
+    cells = groups.withColumn("cell", F.explode(F.array_distinct(F.array("own", "wider", F.lit("all")))))
+    cells = cells.join(groups.select(F.col("own").alias("cell")).distinct(), "cell", "left_semi").withColumn("judged", F.col("own") == F.col("cell"))
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
-    rows = stored(sound.join(cells, same).select("doc_id", "cell", *(c.alias(n) for n, c in _vector().items())), "vectors")
+    rows = stored(sound.join(cells, same).select("doc_id", "cell", "judged", *(c.alias(n) for n, c in _vector().items())), "vectors")
     # Start from medians: the core is what lies near them on every scale.
     middle = rows.groupBy("cell").agg(*(F.percentile_approx(n, 0.5).alias(f"m_{n}") for n in FLOORS))
     spread = sum(((F.col(n) - F.col(f"m_{n}")) / floor) ** 2 for n, floor in FLOORS.items())
-    near = rows.join(middle, "cell").select(*rows.columns, spread.alias("distance"))
+    near = rows.join(F.broadcast(middle), "cell").select(*rows.columns, spread.alias("distance"))
     for _ in range(STEPS):
         limits = near.groupBy("cell").agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
-        core = near.join(limits, "cell").filter("distance <= limit")
+        core = near.join(F.broadcast(limits), "cell").filter("distance <= limit")
         near = _distances(rows, _estimate(core))
     # The core understates the spread; the median distance shows by how much.
     scale = near.groupBy("cell").agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / MEDIAN, F.lit(1.0)).alias("scale"))
-    verdicts = near.join(scale, "cell").select(F.col("doc_id").alias("judged_id"), (F.col("distance") / F.col("scale")).alias("distance"))
+    verdicts = near.filter("judged").join(F.broadcast(scale), "cell").select(F.col("doc_id").alias("judged_id"), (F.col("distance") / F.col("scale")).alias("distance"))
     verdicts = verdicts.groupBy("judged_id").agg(F.max("distance").alias("distance"))
     out = counted.join(verdicts, F.col("doc_id").eqNullSafe(F.col("judged_id")), "left").drop("judged_id")
     return out.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF))

@@ -186,6 +186,17 @@ def test_rules_keep_ordinary_text_only(spark):
     assert kept >= {i for i, _ in prose} and not kept & {i for i, _ in junk}
 
 
+def test_small_sources_are_held_against_their_language(spark):
+    """Invented prose of one large source; few texts, junk too, of others."""
+    draw = random.Random(6)
+    prose = [" ".join("".join(draw.choices("abcdefg", k=draw.randrange(2, 9))) for _ in range(draw.randrange(60, 300))) for _ in range(450)]
+    rows = [(i, t, "en", "large") for i, t in enumerate(prose[:440])]
+    for i, (lang, source) in enumerate([("en", "tiny"), ("en", None), (None, "large")]):
+        rows += [(1000 + i, prose[440 + i], lang, source), (2000 + i, " ".join(f"{w}### | $$$" for w in prose[445 + i].split()), lang, source)]
+    kept = {r.doc_id for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).filter("kept").collect()}
+    assert kept == {*range(440), 1000, 1001, 1002}
+
+
 def test_models_on_held_out_documents(spark):
     """Invented languages and insults."""
     draw = random.Random(7)

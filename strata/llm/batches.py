@@ -99,3 +99,14 @@ def ngram_slots(vocabulary: list[str], n: int, bits: int) -> tuple[np.ndarray, n
             inside &= ~gaps[k : k + count]
     slots = (mix(value[inside]) >> np.uint64(64 - bits)).astype(np.int64)
     return slots, owner[:count][inside]
+
+
+#: Every byte as a word splitter sees it: A-Z in lower case, and a space for
+#: ASCII characters that are neither letters nor digits.
+PLAIN = bytes(b | 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """Runs of letters, digits and characters beyond ASCII of a UTF-8 text,
+    with A-Z in lower case."""
+    return text.translate(PLAIN).split()

@@ -1,8 +1,8 @@
 """Jobs that apply the text operators to a folder of corpus tables.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars) and
-``labels`` (doc_id, quality, toxic) as Parquet. Every job works on all
-documents and whole texts.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars),
+``labels`` (doc_id, quality, toxic), ``benchmark`` (text) and ``embeddings``
+(vec_id, embedding) as Parquet. Every job works on all rows and whole texts.
 """
 
 from __future__ import annotations
@@ -10,13 +10,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import fingerprints, language, line_dedup, mixing, near_dup, packing, quality_model, quality_rules, token_files, toxicity
+from strata.llm import (
+    fingerprints,
+    language,
+    licenses,
+    line_dedup,
+    mixing,
+    near_dup,
+    packing,
+    quality_model,
+    quality_rules,
+    resampling,
+    token_files,
+    toxicity,
+    whitening,
+)
 from strata.llm.storage import new_folder
 
 #: Score from which a document counts as toxic.
 TOXIC = 0.7
 #: Probability of a fair grade from which a document is kept.
 FAIR = 0.5
+#: Directions that whitened embeddings keep.
+DIRECTIONS = 4
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,3 +112,49 @@ def mixture_shares(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix of all sources takes of every document."""
     plan = mixing.allocate(_table(spark, folder, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that every document names or holds the notice of."""
+    found = licenses.find_licenses(_table(spark, folder, "documents"))
+    words, named = F.col("places.word"), F.col("places.label")
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"),
+        listed(named).alias("base_labels"),
+        listed(F.concat(named, "licenses")).alias("labels"),
+        "score",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the widest directions, one row per direction, with
+    the variance that the direction explains."""
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    result = whitening.whiten(_table(spark, folder, "embeddings"), DIRECTIONS)
+    if result is None:
+        return spark.createDataFrame([], schema)
+    explained = F.array(*(F.lit(float(v) / result.total_variance) for v in result.variances))
+    rows = result.rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(result.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "at").alias("explained"),
+        F.lit(whitening.identity_error(result)).alias("identity_error"),
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn for their likeness to the benchmark texts."""
+    drawn = resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

@@ -16,7 +16,8 @@ reject sets are recovered with joins on the unique row ordinal or on the
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -143,28 +144,38 @@ class Validated:
     when asked for, so jobs that need just the valid rows stay small.
     """
 
-    def __init__(self, df: DataFrame, table_name: str, key: tuple[str, ...], critical: tuple[str, ...], ignore: tuple[str, ...]):
+    def __init__(
+        self,
+        df: DataFrame,
+        table_name: str,
+        key: tuple[str, ...],
+        critical: tuple[str, ...],
+        ignore: tuple[str, ...],
+        finish: Callable[[DataFrame], DataFrame],
+    ):
         if key:
             _require_key(df, key)
         self._df = df
         self._table_name = table_name
         self._key = key
-        self._ignore = ignore
+        self._finish = finish
         self._groups = first_copies(df, ignore)
         self._critical = critical
-        survivors = self._groups.where(~critical_null(self._groups, critical))
-        self._survivors = survivors.select(*df.columns)
-        self.valid = first_per_key(self._survivors, key) if key else self._survivors
-
-    def persist(self) -> Validated:
-        """Keep the grouped rows (the costliest shuffle of validation) while
-        valid rows, rejects and counts are all written from them."""
-        self._groups.persist(StorageLevel.MEMORY_AND_DISK)
+        self._choose()
+
+    def _choose(self) -> None:
+        survivors = self._groups.where(~critical_null(self._groups, self._critical))
+        self._survivors = survivors.select(*self._df.columns)
+        self.valid = self._finish(first_per_key(self._survivors, self._key) if self._key else self._survivors)
+
+    def store(self, path: str) -> Validated:
+        """Write the grouped rows (the costliest shuffle of validation) once;
+        valid rows, rejects and counts then all read them from ``path``."""
+        self._groups.write.mode("overwrite").parquet(path)
+        self._groups = self._df.sparkSession.read.schema(self._groups.schema).parquet(path)
+        self._choose()
         return self
 
-    def unpersist(self) -> None:
-        self._groups.unpersist()
-
     @property
     def _tagged(self) -> DataFrame:
         return self._groups.withColumn("_null", critical_null(self._groups, self._critical))
@@ -172,7 +183,7 @@ class Validated:
     @property
     def rejects(self) -> DataFrame:
         """Rejected rows: all input columns plus ``reject_reason``."""
-        dup = duplicate_copies(self._df, self._ignore).withColumn(REASON, F.lit(DUPLICATES))
+        dup = self._df.join(self._groups.select(ORD), ORD, "left_anti").withColumn(REASON, F.lit(DUPLICATES))
         nulls = self._tagged.where(F.col("_null")).drop("_null", _COPIES).withColumn(REASON, F.lit(NULLS))
         out = dup.unionByName(nulls)
         if self._key:
@@ -222,6 +233,8 @@ def validate(
     key: tuple[str, ...] = (),
     critical: tuple[str, ...] = (),
     ignore: tuple[str, ...] = (),
+    finish: Callable[[DataFrame], DataFrame] = lambda valid: valid,
 ) -> Validated:
-    """Run the three checks on ``df`` (see ``Validated``)."""
-    return Validated(df, table_name, key, critical, ignore)
+    """Run the three checks on ``df`` (see ``Validated``); ``finish`` is
+    applied to the valid rows."""
+    return Validated(df, table_name, key, critical, ignore, finish)

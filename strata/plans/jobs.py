@@ -36,6 +36,7 @@ from strata.plans import run as r
 from strata.plans.contracts import CONTRACTS, GOLD_TABLES
 from strata.operators.joins import lookup_join
 from strata.sinks.writers import read_rejects, write_parquet, write_rejects
+from strata.sources.spec import Source
 from strata.sources.tables import ORD, data_columns
 
 PIPELINE_NAME = "marketplace_etl"
@@ -57,13 +58,19 @@ def _silver(spark: SparkSession, data_dir: str, *names: str) -> m.Tables:
 
 
 def _business(spark: SparkSession, data_dir: str, windows: bool = True) -> DataFrame:
-    sales = m.sales_dataset(m.silver_tables(spark, data_dir))
     if windows:
-        # Per-customer scans read their rows twice; the joins run once.
-        path = f"{r.work_root(spark, 'sales')}/{uuid.uuid4().hex}"
-        write_parquet(sales, path)
-        sales = spark.read.parquet(path)
-    return m.business_rows(sales, windows=windows)
+        return m.business_rows(_joined_once(spark, data_dir))
+    return m.business_rows(m.sales_dataset(m.silver_tables(spark, data_dir)), windows=False)
+
+
+def _joined_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales rows from storage, for jobs that read them more than once."""
+    path = f"{r.work_root(spark, 'sales')}/{uuid.uuid4().hex}"
+    return r.stored_rows(m.sales_dataset(m.silver_tables(spark, data_dir)), path)
+
+
+def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return m.customer_versions(m.business_rows(_joined_once(spark, data_dir), windows=False))
 
 
 def _layout(spark: SparkSession, name: str) -> r.Layout:
@@ -108,10 +115,7 @@ def validate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = _layout(spark, "validate_tables")
     r.bronze_layer(spark, data_dir, layout, PIPELINE_NAME, LOAD_TIMESTAMP)
     results, _ = r.validation_layer(spark, layout)
-    try:
-        counts = m.validation_counts(results).collect()
-    finally:
-        r.release(results)
+    counts = m.validation_counts(results).collect()
     schema = "table_name string, valid_rows bigint, duplicates bigint, nulls bigint, duplicate_pk bigint"
     return spark.createDataFrame(counts, schema)
 
@@ -207,15 +211,18 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     r.silver_layer(results, layout)
     r.gold_layer(spark, layout)
     r.warehouse_load(spark, layout)
-    stored = r.warehouse_tables(spark, layout)
-    return _union(
-        [
-            df.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(n).alias("table_name"), "row_count", F.lit(len(df.columns)).cast("int").alias("column_count")
-            )
-            for n, df in stored.items()
-        ]
-    )
+    rows = [(n, count, len(columns)) for n, (count, columns) in r.warehouse_counts(spark, layout).items()]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
+
+
+def etl_from_sources(spark: SparkSession, sources: dict[str, Source], layout: r.Layout, run_id: str) -> DataFrame:
+    """The whole job from source files and database tables to the warehouse,
+    which also keeps the run record; reports how far each warehouse column is
+    filled."""
+    r.run_etl(spark, sources, layout, run_id, PIPELINE_NAME)
+    counts = r.warehouse_counts(spark, layout)
+    rows = [(n, c, total, filled) for n, (total, columns) in counts.items() for c, filled in columns.items()]
+    return spark.createDataFrame(rows, "table_name string, column_name string, row_count bigint, non_null bigint")
 
 
 def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -487,13 +494,11 @@ def running_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_number(spark: SparkSession, data_dir: str) -> DataFrame:
-    versions = m.customer_versions(_business(spark, data_dir, windows=False))
-    return versions.select(*SALES_KEYS, "customer_id", "order_purchase_timestamp", "version")
+    return _versions(spark, data_dir).select(*SALES_KEYS, "customer_id", "order_purchase_timestamp", "version")
 
 
 def effective_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    versions = m.customer_versions(_business(spark, data_dir, windows=False))
-    return versions.select(
+    return _versions(spark, data_dir).select(
         *SALES_KEYS, "customer_id", "version", "effective_start_date", "effective_end_date", "is_current"
     )
 
@@ -511,7 +516,7 @@ def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.dim_customer_history(_business(spark, data_dir, windows=False))
+    return m.dim_customer_history(m.business_rows(_joined_once(spark, data_dir), windows=False))
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from strata.operators.quality import Validated, validate
 from strata.operators.scd import scd_type1, scd_type2
 from strata.operators.sequence import RunningSum, grouped_scan, source_bucket, time_bucket
 from strata.plans.contracts import CONTRACTS, TableContract, is_timestamp_column
+from strata.sources.spec import Source, read_source
 from strata.sources.tables import ORD, read_parquet
 
 Tables = dict[str, DataFrame]
@@ -58,10 +59,19 @@ def landing_table(spark: SparkSession, data_dir: str, contract: TableContract) -
     return df
 
 
-def extract_sources(spark: SparkSession, data_dir: str, names: tuple[str, ...] | None = None) -> Tables:
-    """The nine raw sources under their canonical names (lazy)."""
+def extract_sources(spark: SparkSession, origin: str | dict[str, Source], names: tuple[str, ...] | None = None) -> Tables:
+    """The nine raw sources under their canonical names (lazy).
+
+    ``origin`` is a folder of Parquet exports, or says for each table where it
+    comes from; a table without a source is an error.
+    """
     wanted = names or tuple(CONTRACTS)
-    return {n: landing_table(spark, data_dir, CONTRACTS[n]) for n in wanted}
+    if isinstance(origin, str):
+        return {n: landing_table(spark, origin, CONTRACTS[n]) for n in wanted}
+    missing = [n for n in wanted if n not in origin]
+    if missing:
+        raise ValueError(f"no source given for {', '.join(missing)}")
+    return {n: read_source(spark, origin[n], CONTRACTS[n].expected) for n in wanted}
 
 
 # ----------------------------------------------------------------- bronze
@@ -92,15 +102,14 @@ def validate_table(df: DataFrame, contract: TableContract) -> Validated:
 
     Surviving rows get their date and time columns parsed.
     """
-    out = validate(
+    return validate(
         df,
         contract.name,
         key=contract.key,
         critical=contract.critical,
         ignore=tuple(c for c in LINEAGE_COLUMNS if c in df.columns),
+        finish=lambda valid: coerce_timestamps(valid, contract),
     )
-    out.valid = coerce_timestamps(out.valid, contract)
-    return out
 
 
 def validate_all(tables: Tables) -> dict[str, Validated]:

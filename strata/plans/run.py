@@ -16,10 +16,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.lineage import LINEAGE_COLUMNS
 from strata.operators.quality import check_schema
 from strata.plans import marketplace as m
 from strata.plans.contracts import CONTRACTS, GOLD_TABLES
 from strata.sinks.writers import (
+    append_jdbc,
     append_run_record,
     run_concurrently,
     read_jdbc,
@@ -29,20 +31,15 @@ from strata.sinks.writers import (
     write_parquet,
     write_rejects,
 )
+from strata.sources.jdbc import count_in_database
+from strata.sources.spec import Source, with_source_order
 
 log = logging.getLogger(__name__)
 
 DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
-# Tables at least this large (by Catalyst's estimate) keep their grouped
-# rows cached while rejects, Silver rows and counts are written; smaller
-# ones are cheaper to recompute than to cache.
-CACHE_MIN_BYTES = 512 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (from file sizes; no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+# The table of run records in a warehouse.
+AUDIT_TABLE = "pipeline_metadata"
 
 
 def work_root(spark: SparkSession, name: str) -> str:
@@ -55,11 +52,13 @@ def work_root(spark: SparkSession, name: str) -> str:
 
 @dataclass
 class Layout:
-    """Where a run keeps its layers."""
+    """Where a run keeps its layers. Run records go to a Parquet table, or to
+    the warehouse if ``audit_in_warehouse``."""
 
     root: str
     warehouse_url: str | None = None
     warehouse_properties: dict = field(default_factory=dict)
+    audit_in_warehouse: bool = False
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
@@ -101,48 +100,46 @@ def warn_missing_columns(spark: SparkSession, raw: m.Tables) -> list[tuple[str,
     return missing
 
 
-def bronze_layer(spark: SparkSession, data_dir: str, layout: Layout, pipeline_name: str, load_timestamp) -> dict[str, int]:
-    raw = m.extract_sources(spark, data_dir)
+def bronze_layer(
+    spark: SparkSession, origin: str | dict[str, Source], layout: Layout, pipeline_name: str, load_timestamp
+) -> dict[str, int]:
+    raw = m.extract_sources(spark, origin)
     return write_layer(m.bronze(raw, pipeline_name, load_timestamp), layout.bronze)
 
 
 def validation_layer(spark: SparkSession, layout: Layout) -> tuple[dict[str, m.Validated], int]:
     """Validate Bronze, write each table's reject sets (replacing earlier
     ones), and return the results and the number of rejected rows."""
-    bronze = read_layer(spark, layout.bronze, CONTRACTS)
+    bronze = {n: with_source_order(df, LINEAGE_COLUMNS) for n, df in read_layer(spark, layout.bronze, CONTRACTS).items()}
     warn_missing_columns(spark, bronze)
     results = m.validate_all(bronze)
-    for name, res in results.items():
-        if estimated_bytes(bronze[name]) >= CACHE_MIN_BYTES:
-            res.persist()
-    written = run_concurrently(
-        {
-            name: (lambda res=res, name=name: write_rejects(res.rejects, layout.path("rejects", name)))
-            for name, res in results.items()
-        }
-    )
+
+    def quarantine(name: str) -> int:
+        rejects = results[name].store(layout.path("distinct", name)).rejects
+        return write_rejects(rejects, layout.path("rejects", name))
+
+    written = run_concurrently({name: (lambda name=name: quarantine(name)) for name in results})
     return results, sum(written.values())
 
 
 def silver_layer(results: dict[str, m.Validated], layout: Layout) -> dict[str, int]:
-    """Write Silver from the validated rows, then release their cache."""
-    try:
-        return write_layer(m.silver({n: r.valid for n, r in results.items()}), layout.silver)
-    finally:
-        release(results)
+    """Write Silver from the validated rows."""
+    return write_layer(m.silver({n: r.valid for n, r in results.items()}), layout.silver)
 
 
-def release(results: dict[str, m.Validated]) -> None:
-    for r in results.values():
-        r.unpersist()
+def stored_rows(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path``, replacing what is there, and read it back."""
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
 
 
 def business_layer(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Write the business sales rows once; every Gold fact and SCD reads them."""
+    """Write the business sales rows once; every Gold fact and SCD reads them.
+    The joined rows are written first, since the per-customer scan reads them
+    twice."""
     s = read_layer(spark, layout.silver, CONTRACTS)
-    rows = m.business_rows(m.sales_dataset(s))
-    write_parquet(rows, layout.path("business", "sales"))
-    return spark.read.parquet(layout.path("business", "sales"))
+    joined = stored_rows(m.sales_dataset(s), layout.path("business", "joined"))
+    return stored_rows(m.business_rows(joined), layout.path("business", "sales"))
 
 
 def gold_layer(spark: SparkSession, layout: Layout) -> dict[str, int]:
@@ -164,13 +161,31 @@ def warehouse_load(spark: SparkSession, layout: Layout) -> dict[str, int]:
     )
 
 
-def warehouse_tables(spark: SparkSession, layout: Layout) -> m.Tables:
-    return {n: read_jdbc(spark, layout.warehouse_url, n, layout.warehouse_properties) for n in GOLD_TABLES}
+def warehouse_counts(spark: SparkSession, layout: Layout) -> dict[str, tuple[int, dict[str, int]]]:
+    """Rows of each warehouse table and its non-NULL values by column, counted
+    by the database."""
+    count = {
+        n: (lambda n=n: count_in_database(spark, layout.warehouse_url, n, layout.warehouse_properties)) for n in GOLD_TABLES
+    }
+    return run_concurrently(count)
+
+
+def record_run(record: DataFrame, layout: Layout) -> None:
+    if layout.audit_in_warehouse:
+        append_jdbc(record, layout.warehouse_url, AUDIT_TABLE, layout.warehouse_properties)
+    else:
+        append_run_record(record, layout.audit)
+
+
+def run_records(spark: SparkSession, layout: Layout) -> DataFrame:
+    if layout.audit_in_warehouse:
+        return read_jdbc(spark, layout.warehouse_url, AUDIT_TABLE, layout.warehouse_properties)
+    return spark.read.parquet(layout.audit)
 
 
 def run_etl(
     spark: SparkSession,
-    data_dir: str,
+    origin: str | dict[str, Source],
     layout: Layout,
     run_id: str,
     pipeline_name: str,
@@ -179,6 +194,8 @@ def run_etl(
 ) -> DataFrame:
     """Sources to warehouse in one job; appends and returns the run record.
 
+    ``origin`` is a folder of Parquet exports or the source of each table.
+
     On failure the record says FAILED with the counts known so far and the
     error is raised again; a failure while recording is logged, never
     allowed to hide the original error.
@@ -188,7 +205,7 @@ def run_etl(
     rejected = 0
     gold_names: list[str] = []
     try:
-        bronze_layer(spark, data_dir, layout, pipeline_name, start)
+        bronze_layer(spark, origin, layout, pipeline_name, start)
         results, rejected = validation_layer(spark, layout)
         silver_layer(results, layout)
         counts = gold_layer(spark, layout)
@@ -199,10 +216,10 @@ def run_etl(
     except Exception:
         try:
             record = run_record(spark, run_id, pipeline_name, start, clock(), "FAILED", processed, rejected, gold_names)
-            append_run_record(record, layout.audit)
+            record_run(record, layout)
         except Exception:
             log.exception("could not record the failed run %s", run_id)
         raise
     record = run_record(spark, run_id, pipeline_name, start, clock(), "SUCCESS", processed, rejected, gold_names)
-    append_run_record(record, layout.audit)
-    return spark.read.parquet(layout.audit).where(F.col("run_id") == run_id)
+    record_run(record, layout)
+    return run_records(spark, layout).where(F.col("run_id") == run_id)

@@ -154,3 +154,8 @@ def run_record(
 def append_run_record(record: DataFrame, path: str) -> None:
     """Append the record to the audit table at ``path``; earlier rows stay."""
     record.write.mode("append").parquet(path)
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Add rows to a database table, which is made if it does not exist."""
+    df.write.mode("append").jdbc(url, table, properties=dict(properties or {}))

@@ -34,18 +34,21 @@ def _ordered(df: DataFrame, columns: Sequence[str] | None) -> DataFrame:
     return df.select(*names, ORD)
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], columns: Sequence[str] | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, paths: str | list[str], columns: Sequence[str] | None = None, quoted_breaks: bool = True
+) -> DataFrame:
     """CSV with a header row; every value text, missing-value tokens NULL.
 
     Quoted fields may hold commas, doubled quotes and line breaks, so files
     are parsed whole (``multiLine``); parallelism comes from the file count.
-    Padding, case and leading zeros are kept.
+    Without ``quoted_breaks`` no field holds a line break, and large files
+    split over tasks. Padding, case and leading zeros are kept.
     """
     df = (
         spark.read.options(
             header="true",
             inferSchema="false",
-            multiLine="true",
+            multiLine=str(quoted_breaks).lower(),
             escape='"',
             ignoreLeadingWhiteSpace="false",
             ignoreTrailingWhiteSpace="false",

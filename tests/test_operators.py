@@ -204,15 +204,12 @@ def test_multi_file_ordinal_follows_file_order(spark, tmp_path):
     assert list(got["_pos"]) == list(range(1000))
 
 
-def test_cached_validation_gives_same_results(spark, odd):
+def test_stored_validation_gives_same_results(spark, odd, tmp_path):
     raw = spark.read.parquet(f"{odd}/zip_geo.parquet")
     raw = raw.select("*", F.struct(F.lit(0).alias("f"), F.col("_metadata.row_index").alias("r")).alias(ORD))
     crit = ("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng")
     plain = validate(raw, "geo", critical=crit)
-    cached = validate(raw, "geo", critical=crit).persist()
-    try:
-        assert cached.counts.first() == plain.counts.first()
-        assert cached.rejects.count() == plain.rejects.count()
-        assert cached.valid.count() == plain.valid.count()
-    finally:
-        cached.unpersist()
+    stored = validate(raw, "geo", critical=crit).store(str(tmp_path / "groups"))
+    assert stored.counts.first() == plain.counts.first()
+    assert stored.rejects.exceptAll(plain.rejects).isEmpty() and plain.rejects.exceptAll(stored.rejects).isEmpty()
+    assert stored.valid.exceptAll(plain.valid).isEmpty() and plain.valid.exceptAll(stored.valid).isEmpty()

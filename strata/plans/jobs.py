@@ -545,6 +545,17 @@ def fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------- incremental and history
 
+
+def order_totals(fact_sales: DataFrame) -> DataFrame:
+    """Sales rows, revenue and mean review score of every order."""
+    return fact_sales.groupBy("order_id").agg(
+        F.first("customer_id").alias("customer_id"),
+        F.count(F.lit(1)).alias("sales_rows"),
+        F.coalesce(F.sum("total_sale"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+        m.mean("review_score").alias("avg_review_score"),
+    )
+
+
 UPSERT_BATCH_ROWS = 50_000
 
 

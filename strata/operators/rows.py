@@ -64,3 +64,22 @@ def file_positions(df: DataFrame, ordinal: str = ORD, name: str = "_pos") -> Dat
     offsets = files.withColumn("_off", F.coalesce(F.sum("_cnt").over(w), F.lit(0))).select("_f", "_off")
     out = df.join(F.broadcast(offsets), F.col(f"{ordinal}.f") == F.col("_f"))
     return out.withColumn(name, F.col("_off") + F.col(f"{ordinal}.r")).drop("_f", "_off")
+
+
+def count_smaller(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Each distinct value of ``column`` and, as ``name``, the number of rows
+    with a smaller one; NULL is smaller than any value.
+
+    Values are counted, sorted into ranges and summed up range by range, so no
+    task sees more than its range.
+    """
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    ordered = counts.orderBy(F.col(column).asc_nulls_first()).withColumn("_range", F.spark_partition_id())
+    ordered = ordered.checkpoint(eager=True)
+    before = Window.partitionBy("_range").orderBy(F.col(column).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range.
+    ranges = ordered.groupBy("_range").agg(F.sum("_n").alias("_all"))
+    shift = F.sum("_all").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    ranges = ranges.select("_range", F.coalesce(shift, F.lit(0)).alias("_shift"))
+    summed = ordered.withColumn("_within", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return summed.join(F.broadcast(ranges), "_range").select(column, (F.col("_shift") + F.col("_within")).alias(name))

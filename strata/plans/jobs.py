@@ -31,11 +31,12 @@ from strata.operators.rows import dedupe_by_key, distinct_rows, file_positions,
 from strata.operators.scd import change_history
 from strata.operators.sequence import source_bucket
 from strata.plans import analytics as a
+from strata.plans import insights
 from strata.plans import marketplace as m
 from strata.plans import run as r
 from strata.plans.contracts import CONTRACTS, GOLD_TABLES
 from strata.operators.joins import lookup_join
-from strata.sinks.writers import read_rejects, write_parquet, write_rejects
+from strata.sinks.writers import read_rejects, write_layer, write_parquet, write_rejects
 from strata.sources.spec import Source
 from strata.sources.tables import ORD, data_columns
 
@@ -709,3 +710,39 @@ def seller_delivery_sla(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.customer_cohorts(_silver(spark, data_dir, "orders", "customers"))
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.bought_together(_silver(spark, data_dir, "order_items"))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.customer_segments(_silver(spark, data_dir, "customers", "orders", "order_items"))
+
+
+def review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.review_terms(_silver(spark, data_dir, "reviews"))
+
+
+def gold_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the star schema, then check its keys and references."""
+    root = f"{r.work_root(spark, 'gold_integrity')}/{uuid.uuid4().hex}"
+    rows = m.business_rows(_joined_once(spark, data_dir), windows=False)
+    gold = m.gold_tables(m.silver_tables(spark, data_dir), rows)
+    checked = [n for n in GOLD_TABLES if n.startswith(("dim_", "fact_")) and n != "dim_geolocation"]
+    write_layer({n: gold[n] for n in checked}, root)
+    return insights.gold_integrity(r.read_layer(spark, root, checked))
+
+
+def reject_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reads the run records (``run_audit``) and the rejected rows kept over
+    runs (``reject_log``)."""
+    return insights.reject_trend(*(spark.read.parquet(f"{data_dir}/{n}.parquet") for n in ("run_audit", "reject_log")))
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.payment_reconciliation(_silver(spark, data_dir, "orders", "order_items", "payments"))
+
+
+def shipping_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.shipping_distance(_silver(spark, data_dir, "order_items", "orders", "customers", "sellers", "geolocation"))

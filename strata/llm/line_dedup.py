@@ -136,7 +136,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     keyed = docs.select(*names, F.xxhash64("text").alias("text_key"))
     texts = keyed.filter("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text_key", "text")
     runs = stored(repeated_runs(texts), "runs").select(F.col("doc_id").alias("run_id"), F.col("text_key").alias("run_key"), "runs")
-    out = keyed.join(runs, F.col("doc_id").eqNullSafe(F.col("run_id")) & (F.col("text_key") == F.col("run_key")), "left")
+    # The runs grow with the corpus, so they are shuffled at every size.
+    out = keyed.join(runs.hint("merge"), F.col("doc_id").eqNullSafe(F.col("run_id")) & (F.col("text_key") == F.col("run_key")), "left")
     lines = F.split("text", "\n")
 
     def stays(line, number):

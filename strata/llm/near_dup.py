@@ -6,8 +6,9 @@ value: the number of leading zeros and a few mantissa bits. Documents that
 share a band of registers meet. First each is compared with one leader of the
 band, the document that meets most others, so large groups of copies cost one
 comparison per member. Then all pairs that met and are not connected yet are
-settled, the likeliest first. The register match rate, corrected for chance
-collisions, rules out most of them; the rest are compared on full sets.
+settled, the likeliest first; where many documents meet, only those that share
+one of their rarest shingles are paired. The register match rate, corrected for
+chance collisions, rules out most pairs; the rest are compared on full sets.
 """
 
 from __future__ import annotations
@@ -36,8 +37,11 @@ ESTIMATE_FROM = 64
 #: Estimates down to which open pairs are compared, step by step: links found
 #: in one step connect most pairs of the next.
 STEPS = (0.85, 0.7, 0.0)
-#: Documents under one key that a single task compares with each other.
+#: Documents under one key that a single task compares with each other; more
+#: are compared by their rarest shingles.
 CROWD = 500
+#: Shingles are counted in so many hash slots, as a power of two.
+SLOT_BITS = 18
 #: Pairs that are held in memory at once.
 PAIRS = 1 << 16
 
@@ -178,39 +182,89 @@ def _open(members: DataFrame, *key: str) -> DataFrame:
     return members.join(groups.filter("low < high").drop("low", "high"), list(key))
 
 
-def _open_pairs(members: DataFrame, sets: DataFrame, percent: int, least: float, below: float) -> DataFrame:
-    """Likely pairs of documents that meet under a key, are in different
-    components and have an estimate from ``least`` to under ``below``.
+def _slot_counts(sets: DataFrame) -> np.ndarray:
+    """About how many of the sets hold a shingle, by hash slot."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            for held in batch.column("shingles"):
+                seen += np.bincount(_slot(np.frombuffer(held.as_buffer(), np.uint64)), minlength=len(seen))
+        used = np.flatnonzero(seen)
+        yield pa.record_batch([pa.array(used), pa.array(seen[used])], names=["slot", "n"])
+
+    found = sets.select("shingles").mapInArrow(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    counts[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return counts
+
+
+def _slot(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set, rarest first: as many as two sets must
+    have one in common of if they share ``percent`` of their union."""
+    order = np.lexsort((shingles, counts[_slot(shingles)]))
+    return shingles[order[: len(shingles) - -(-percent * len(shingles) // 100) + 1]]
+
 
-    ``members`` has key, doc_id and component_id. A crowded key is split by
-    each later band of registers. What is crowded still is dealt to parts,
-    and every two parts meet in a task.
+def prefix_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in different components that may share ``percent`` of
+    their union, by an exact prefix filter.
+
+    ``sets`` has doc_id, component_id and shingles. All sets are sorted from
+    rare to common shingles. The first shingle that two similar sets share
+    stands near the start of both: what follows it must be enough for the
+    overlap. Copies of one text with edits of their own have their edits there,
+    and do not meet. Where one component holds most sets with a shingle, only
+    the others are paired with it.
     """
-    sketch = sets.select("doc_id", "n_shingles", "registers")
-    groups = stored(_open(members, "key"), "open-keys")
+    counts = sets.sparkSession.sparkContext.broadcast(_slot_counts(sets))
 
-    def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                keys = band_keys(_register_rows(batch.column("registers"))).view(np.int64)
-                first = (keys == batch.column("key").to_numpy()[:, None]).argmax(axis=1)
-                row, band = np.nonzero(np.arange(keys.shape[1]) > first[:, None])
-                yield pa.record_batch([*batch.select(["key", "doc_id", "component_id"]).take(pa.array(row)).columns, pa.array(keys[row, band])], names=["key", "doc_id", "component_id", "second"])
-
-    crowded = groups.filter(F.col("members") > CROWD).drop("members").join(sketch.drop("n_shingles"), "doc_id")
-    split = _open(crowded.mapInArrow(later, "key long, doc_id long, component_id long, second long"), "key", "second")
-    groups = groups.filter(F.col("members") <= CROWD).withColumn("second", F.col("key")).unionByName(split)
-    parts = F.ceil(F.col("members") / CROWD)
-    groups = groups.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts)).withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-    task = ["key", "second", "low", "high"]
-    groups = groups.select("key", "second", F.least("part", "met").alias("low"), F.greatest("part", "met").alias("high"), "part", "doc_id", "component_id")
-    rows = groups.join(sketch, "doc_id").repartition(*task).sortWithinPartitions(*task)
+                found = [np.frombuffer(held.as_buffer(), np.uint64) for held in batch.column("shingles")]
+                rare = [rarest(s, counts.value, percent) for s in found]
+                owner = np.repeat(np.arange(len(rare)), [len(r) for r in rare])
+                size = np.array([len(s) for s in found])[owner]
+                place = np.concatenate([np.arange(len(r)) for r in rare])
+                columns = [pa.array(np.concatenate(rare).view(np.int64)), pa.array(size), pa.array(place)]
+                yield pa.record_batch([*columns, *batch.select(["doc_id", "component_id"]).take(pa.array(owner)).columns], names=["shingle", "size", "place", "doc_id", "component_id"])
+
+    rows = stored(sets.mapInArrow(heads, "shingle long, size long, place long, doc_id long, component_id long"), "rare-shingles")
+    held = rows.groupBy("shingle", "component_id").agg(F.count(F.lit(1)).alias("n"))
+    main = held.groupBy("shingle").agg(F.max_by("component_id", "n").alias("main"), F.count(F.lit(1)).alias("parts")).filter("parts > 1")
+    rows = rows.join(main.drop("parts"), "shingle").withColumn("aside", F.col("component_id") != F.col("main")).drop("main")
+    # A similar set that is no smaller leaves less room before the first match.
+    small = rows.filter(F.col("place") * (100 + percent) <= F.col("size") * (100 - percent))
+    large = rows.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("size", "place", "doc_id", "component_id", "aside")))
+    size, other = F.col("size"), F.col("other_size")
+    met = (
+        (F.col("component_id") != F.col("other_component_id"))
+        & ((size < other) | ((size == other) & (F.col("doc_id") < F.col("other_doc_id"))))
+        & (100 * size >= percent * other)
+        & (F.least(size - F.col("place"), other - F.col("other_place")) * (100 + percent) >= percent * (size + other))
+    )
+    pairs = small.filter("aside").join(large, "shingle").filter(met)
+    pairs = pairs.unionByName(small.filter("not aside").join(large.filter("other_aside"), "shingle").filter(met))
+    return pairs.select(F.least("doc_id", "other_doc_id").alias("doc_id"), F.greatest("doc_id", "other_doc_id").alias("other")).distinct()
+
+
+def _open_pairs(members: DataFrame, sets: DataFrame, percent: int, least: float, below: float) -> DataFrame:
+    """Likely pairs of documents that meet under a key of at most CROWD
+    documents, are in different components and have an estimate from ``least``
+    to under ``below``. ``members`` has key, doc_id and component_id."""
+    groups = _open(members, "key").filter(F.col("members") <= CROWD).drop("members")
+    rows = groups.join(sets.select("doc_id", "n_shingles", "registers"), "doc_id").repartition("key").sortWithinPartitions("key")
 
     def compared(table: pa.Table, ends: np.ndarray) -> Iterator[pa.RecordBatch]:
-        key, second, low, high, part, doc, component, n = (table.column(c).to_numpy() for c in (*task, "part", "doc_id", "component_id", "n_shingles"))
+        key, doc, component, n = (table.column(c).to_numpy() for c in ("key", "doc_id", "component_id", "n_shingles"))
         packed = _register_rows(table.column("registers"))
         keys = band_keys(packed)
-        last = (keys.view(np.int64) == second[:, None]).argmax(axis=1)
+        band = (keys.view(np.int64) == key[:, None]).argmax(axis=1)
         bands = np.arange(keys.shape[1])
         partners = ends - np.arange(len(ends)) - 1
         total = np.concatenate([[0], np.cumsum(partners)])
@@ -219,11 +273,10 @@ def _open_pairs(members: DataFrame, sets: DataFrame, percent: int, least: float,
             to = max(at + 1, int(np.searchsorted(total, total[at] + PAIRS, "right")) - 1)
             a = np.repeat(np.arange(at, to), partners[at:to])
             b = a + 1 + np.arange(len(a)) - (total[a] - total[at])
-            keep = (component[a] != component[b]) & ((low[a] == high[a]) | (part[a] != part[b]))
+            keep = component[a] != component[b]
             a, b = a[keep], b[keep]
             # A pair that meets under several keys counts under the first.
-            shared = ((keys[a] == keys[b]) & (bands <= last[a][:, None])).sum(axis=1)
-            keep = shared == 1 + (key[a] != second[a])
+            keep = ((keys[a] == keys[b]) & (bands <= band[a][:, None])).sum(axis=1) == 1
             a, b = a[keep], b[keep]
             estimate = similarity_estimate(packed[a], packed[b])
             keep = (estimate >= least) & (estimate < below) & likely(estimate, n[a], n[b], percent)
@@ -238,8 +291,7 @@ def _open_pairs(members: DataFrame, sets: DataFrame, percent: int, least: float,
                 continue
             table = pa.Table.from_batches([batch])
             table = pa.concat_tables([held, table]) if held else table
-            names = np.stack([table.column(c).to_numpy() for c in task])
-            starts = np.concatenate([[0], 1 + np.flatnonzero((names[:, 1:] != names[:, :-1]).any(axis=0))])
+            starts = np.concatenate([[0], 1 + np.flatnonzero(np.diff(table.column("key").to_numpy()))])
             # The last group may go on in the next batch.
             ends = np.repeat(starts[1:], np.diff(starts))
             if len(ends):
@@ -338,13 +390,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     pairs = met.join(leaders, "key").filter("doc_id <> other").select(F.least("doc_id", "other").alias("doc_id"), F.greatest("doc_id", "other").alias("other")).distinct()
     size = sets.select("doc_id", "n_shingles", "registers")
     other = sets.select(F.col("doc_id").alias("other"), F.col("n_shingles").alias("other_n"), F.col("registers").alias("other_registers"))
-    pairs = stored(_likely(pairs.join(size, "doc_id").join(other, "other"), percent), "likely-pairs")
+
+    def settled(pairs: DataFrame) -> DataFrame:
+        found = stored(_likely(pairs.join(size, "doc_id").join(other, "other"), percent), "likely-pairs")
+        return stored(_confirmed(found, full, percent), "links")
+
     full = _shingles(ranks.select("doc_id"), docs, shingle_words)
-    links = stored(_confirmed(pairs, full, percent), "links")
+    links = settled(pairs)
     joined = components(links)
+
+    def members() -> DataFrame:
+        """Documents under every key, with their component so far."""
+        return met.select("key", "doc_id").join(joined, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+    crowd = _open(members(), "key").filter(F.col("members") > CROWD).select("doc_id", "component_id").distinct()
+    crowd = stored(full.join(crowd, "doc_id"), "crowd")
+    if not crowd.isEmpty():
+        links = links.unionByName(settled(prefix_pairs(crowd, percent)))
+        joined = components(links)
     for least, below in zip(STEPS, (2.0, *STEPS)):
-        members = met.select("key", "doc_id").join(joined, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        pairs = stored(_open_pairs(members, sets, percent, least, below), "open-pairs")
+        pairs = stored(_open_pairs(members(), sets, percent, least, below), "open-pairs")
         found = stored(_confirmed(pairs, full, percent), "links")
         if not found.isEmpty():
             links = links.unionByName(found)

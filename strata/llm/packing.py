@@ -26,7 +26,10 @@ CAPACITY = 2048
 #: A sequence is final when at most this share of it is free.
 SPARE = 0.005
 #: Tokens that a task packs at a time; it bounds memory, not the result.
-CHUNK_TOKENS = 6_000_000
+CHUNK_TOKENS = 2_000_000
+#: Bytes of pieces that a worker remembers, and of texts that it encodes at once.
+REMEMBERED = 60_000_000
+ENCODED_AT_ONCE = 2_000_000
 #: Underfull sequences that one task takes in a later round.
 BINS_PER_TASK = 4_000
 
@@ -155,7 +158,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     model = spark.sparkContext.broadcast(tokenizer_bytes(tokenizer))
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = (_pieces(part, ids, bounds, capacity) for part, ids, bounds in encoded(batches, model.value))
+        items = (_pieces(part, ids, bounds, capacity) for part, ids, bounds in encoded(batches, model.value, memory=REMEMBERED, limit=ENCODED_AT_ONCE))
         return _packed(items, capacity, 0, False)
 
     packed = stored(docs.select("doc_id", "text").mapInArrow(first, SPARK_SCHEMA), "packed", "final")

@@ -17,30 +17,33 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from strata.llm.batches import slices, split_lists
+from strata.llm.batches import SLICE_BYTES, slices, split_lists
 
 END_ID = 0
-#: Pieces that a worker remembers before it starts afresh, at about 200 bytes
-#: each. Half of a task's new pieces come again in the next one.
-MEMORY = 1_200_000
+#: Bytes that a worker remembers in pieces before it starts afresh. Half of a
+#: task's new pieces come again in the next one.
+MEMORY = 240_000_000
+#: Bytes that a piece takes besides its letters and ids.
+PIECE_BYTES = 160
 #: Pieces that are encoded as one text.
 JOINT = 2_000
 #: The letter that stands for a space in byte-level vocabularies.
 SPACE_LETTER = "\u0120"
 
-_encoders: dict[int, "Encoder"] = {}
+_encoders: dict[tuple[int, int], "Encoder"] = {}
 
 
-def encoder(model: str) -> "Encoder":
+def encoder(model: str, memory: int = MEMORY) -> "Encoder":
     """The worker's encoder for a tokenizer's JSON text."""
-    key = hash(model)
+    key = hash(model), memory
     if key not in _encoders:
-        _encoders[key] = Encoder(model)
+        _encoders[key] = Encoder(model, memory)
     return _encoders[key]
 
 
 class Encoder:
-    def __init__(self, model: str):
+    def __init__(self, model: str, memory: int = MEMORY):
+        self.memory = memory
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -57,6 +60,7 @@ class Encoder:
         self.loose: set[int] = set()
         self.ids = np.empty(1 << 20, np.uint32)
         self.used = 0
+        self.letters = 0
         #: The ids of slot i are ids[begins[i]:begins[i + 1]].
         self.begins = np.zeros(1 << 18, np.int64)
 
@@ -73,6 +77,7 @@ class Encoder:
         self.ids[self.used : self.used + len(ids)] = ids
         self.begins[first + 1 : last + 1] = self.used + np.cumsum(sizes)
         self.used += len(ids)
+        self.letters += sum(map(len, pieces))
         self.slot.update(zip(pieces, range(first, last)))
 
     def _slots(self, pieces: list[str]) -> np.ndarray:
@@ -95,7 +100,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids start; every
         text ends with END_ID, and a null text counts as empty."""
-        if len(self.slot) > MEMORY:
+        if len(self.slot) * PIECE_BYTES + self.letters + 4 * self.used > self.memory:
             self._forget()
         texts = pc.fill_null(texts, "")
         pieces = split_lists(pc.split_pattern(texts, " "), keep_empty=True)
@@ -133,8 +138,11 @@ def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     )
 
 
-def encoded(batches: Iterator[pa.RecordBatch], model: str, text: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Each slice of the batches with its ids and their bounds."""
-    worker = encoder(model)
-    for part in slices(batches, text):
+def encoded(
+    batches: Iterator[pa.RecordBatch], model: str, text: str = "text", memory: int = MEMORY, limit: int = SLICE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Each slice of the batches, of about ``limit`` bytes, with its ids and
+    their bounds."""
+    worker = encoder(model, memory)
+    for part in slices(batches, text, limit):
         yield part, *worker.encode(part.column(text))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from strata.llm.batches import Words, ngram_slots, slices, sums, text_hashes, words_of
-from strata.llm.storage import widened
+from strata.llm.storage import stored, widened
 from strata.session import ship_package
 
 BITS = 18
@@ -106,31 +106,47 @@ def nonnegative_fit(
     return w[:-1], float(w[-1])
 
 
-def _some(docs: DataFrame, count: int) -> DataFrame:
-    """About SAMPLE of ``count`` documents, the same ones on every run."""
-    if count <= SAMPLE:
-        return docs
-    return docs.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * SAMPLE / count))
+def _drawn(count: int) -> Column:
+    """True for about SAMPLE of ``count`` documents, the same on every run."""
+    return F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * min(1, SAMPLE / max(count, 1)))
 
 
-def fit(docs: DataFrame, labels: DataFrame, learn: Column) -> Model:
-    """Fit on labelled documents where ``learn`` holds. Toxic ones are the
-    confirmed examples, all others count as unlabelled. Null labels and
-    labels of unknown documents are ignored. Without any toxic example every
-    text scores 0."""
+def toxic_share(share: np.ndarray, seen: np.ndarray) -> float:
+    """The share of toxic text among the unlabelled, from feature shares of
+    the unlabelled (row 0) and the toxic (row 1).
+
+    Unlabelled text holds every feature at least as often as its toxic part
+    does, so no share can be larger than the smallest ratio of the two. Only
+    features of many toxic examples have a ratio that is not mostly chance.
+    """
+    common = (share[1] >= 0.2 * share[1].max()) & (seen[1] >= 10)
+    return float((share[0][common] / share[1][common]).min()) if common.any() else 0.5
+
+
+def fit(docs: DataFrame, labels: DataFrame, learn: Column, prior: float | None = None) -> Model:
+    """Fit on documents where ``learn`` holds, a condition on doc_id.
+
+    Documents labelled toxic are the confirmed examples; the unlabelled ones
+    are drawn from all documents, whatever their label. ``prior`` is the share
+    of toxic text among these. Without it, it is estimated from the texts; if
+    the labels hold clean documents too, it is the middle between this estimate
+    and their share of toxic ones, which may have been sought out. Null labels
+    and labels of unknown documents are ignored. Without any toxic example
+    every text scores 0.
+    """
     ship_package(docs.sparkSession)
     marked = labels.select("doc_id", "toxic").filter("toxic is not null and doc_id is not null").filter(learn)
     marked = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
-    n_toxic, n_all = counts.get(1, 0), sum(counts.values())
+    n_toxic, n_labelled = counts.get(1, 0), sum(counts.values())
     if not n_toxic:
         return Model(np.empty(0, np.int64), np.empty(0), -30.0)
-    prior = min(max(n_toxic / n_all, 1e-4), 0.9)
-    known = _some(marked.filter("toxic = 1"), n_toxic).select("doc_id", F.lit(1).alias("kind"))
-    # The unlabelled side is drawn from all documents, toxic ones included.
-    unknown = _some(marked, n_all).select("doc_id", F.lit(0).alias("kind"))
-    sample = docs.select("doc_id", "text").join(known.unionByName(unknown), "doc_id").repartition(SAMPLE_TASKS, "doc_id")
-    sample = sample.select("kind", "text")
+    pool = docs.select("doc_id", "text").filter(learn)
+    # About SAMPLE ids at most, so they are sent to the texts.
+    known = marked.filter("toxic = 1").filter(_drawn(n_toxic)).select("doc_id", F.lit(1).alias("known"))
+    kinds = F.array_compact(F.array(F.when(_drawn(pool.count()), 0), F.col("known")))
+    sample = pool.join(F.broadcast(known), "doc_id", "left").select(F.explode(kinds).alias("kind"), "text")
+    sample = stored(sample.repartition(SAMPLE_TASKS), "sample")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, rows = np.zeros((2, 1 << BITS), np.int32), [0, 0]
@@ -155,6 +171,11 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column) -> Model:
     seen[:, counted["slot"].to_numpy(np.int64)] = counted[["unlabelled", "toxic"]].to_numpy(np.float64).T
     seen, total = seen[:, :TOTAL], np.maximum(seen[:, TOTAL], 1)
     share = seen / total[:, None]
+    if prior is None:
+        prior = toxic_share(share, seen)
+        if n_toxic < n_labelled:
+            prior = (prior + n_toxic / n_labelled) / 2
+    prior = min(max(prior, 1e-4), 0.9)
     spread = np.sqrt(np.maximum(seen.sum(axis=0), 1) / total.sum() * (1 / total).sum())
     standing = np.where((seen[1] >= 3) & (share[1] > 2 * share[0]), (share[1] - share[0]) / spread, 0)
     slots = np.argsort(-standing, kind="stable")[:FEATURES]

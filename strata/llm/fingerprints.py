@@ -115,23 +115,24 @@ def _chains(docs: DataFrame, parts: int) -> DataFrame:
     from pyspark.ml.feature import Bucketizer
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("at", F.coalesce(F.col("doc_id").cast("double"), F.lit(-1e300)))
+    # Ranges are cut by nearly the id; order and ends go by the id itself.
+    rows = rows.withColumns({"key": F.coalesce("doc_id", F.lit(-(2**63))), "at": F.coalesce(F.col("doc_id").cast("double"), F.lit(-1e300))})
     inner = sorted(set(rows.approxQuantile("at", [i / parts for i in range(1, parts)], 0.1 / parts))) if parts > 1 else []
     splits = [float("-inf"), *inner, float("inf")]
     if len(splits) == 2:
         splits.insert(1, 0.0)
     cut = Bucketizer(splits=splits, inputCol="at", outputCol="part")
     dealt = cut.transform(rows).withColumn("part", F.col("part").cast("int"))
-    tops = dealt.groupBy("part").agg(F.max("at").alias("at")).orderBy("part").collect()
+    tops = dealt.groupBy("part").agg(F.max("key").alias("key")).orderBy("part").collect()
     # The top of a range closes the next higher one; the highest, the lowest.
-    closes = [(r["at"], tops[(i + 1) % len(tops)]["part"]) for i, r in enumerate(tops)]
-    guests = docs.sparkSession.createDataFrame(closes or [(0.0, 0)], "at double, other int")
-    out = dealt.join(F.broadcast(guests), "at", "left")
+    closes = [(r["key"], tops[(i + 1) % len(tops)]["part"]) for i, r in enumerate(tops)]
+    guests = docs.sparkSession.createDataFrame(closes or [(0, 0)], "key long, other int")
+    out = dealt.join(F.broadcast(guests), "key", "left")
     homes = F.array(F.struct("part", F.lit(False).alias("guest")), F.struct(F.col("other").alias("part"), F.lit(True).alias("guest")))
     home = F.explode(F.when(F.col("other").isNull(), F.slice(homes, 1, 1)).otherwise(homes)).alias("home")
-    out = out.select("doc_id", "text", "at", home).select("home.*", "doc_id", "text", "at")
-    order = [F.col("part"), F.col("guest"), F.col("at").desc(), F.col("text")]
-    return out.repartition(parts, "part").sortWithinPartitions(*order).drop("at")
+    out = out.select("doc_id", "text", "key", home).select("home.*", "doc_id", "text", "key")
+    order = [F.col("part"), F.col("guest"), F.col("key").desc(), F.col("text")]
+    return out.repartition(parts, "part").sortWithinPartitions(*order).drop("key")
 
 
 def edit_resistance(docs: DataFrame) -> DataFrame:

@@ -133,7 +133,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     names = [c for c in docs.columns if c != "removed_lines"]
-    keyed = docs.select(*names, F.xxhash64("text").alias("text_key"))
+    # Other columns travel in one struct, where no name can clash.
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), F.struct(*(c for c in names if c != "text")).alias("row"))
     texts = keyed.filter("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text_key", "text")
     runs = stored(repeated_runs(texts), "runs").select(F.col("doc_id").alias("run_id"), F.col("text_key").alias("run_key"), "runs")
     # The runs grow with the corpus, so they are shuffled at every size.
@@ -146,6 +147,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     out = out.withColumn("left", F.when(F.col("runs").isNotNull(), F.filter(lines, stays)))
     out = out.withColumn("removed_lines", F.coalesce(F.size(lines) - F.size("left"), F.lit(0)))
     out = out.withColumn("text", F.coalesce(F.array_join("left", "\n"), "text"))
+    own = {c: F.col("text") if c == "text" else F.col("row")[c] for c in names}
     if "n_chars" in names:
-        out = out.withColumn("n_chars", F.when(F.col("runs").isNotNull(), F.length("text")).otherwise(F.col("n_chars")))
-    return out.select(*names, "removed_lines")
+        own["n_chars"] = F.when(F.col("runs").isNotNull(), F.length("text")).otherwise(own["n_chars"])
+    return out.select(*(value.alias(c) for c, value in own.items()), "removed_lines")

@@ -56,9 +56,12 @@ def allocate(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: floa
     """``docs`` with size, source_size, weight, target, before (words of its
     source ahead of it) and taken (words that the mix takes of it, repeats
     counted). ``docs`` needs doc_id, text and source; a null text has size 0.
-    Input columns with these names are replaced."""
-    docs = docs.drop("size", "place", "bucket", "source_size", "weight", "target", "before", "taken")
-    queued, _ = _queue(docs)
+    Input columns with these names are replaced; all others are kept, whatever
+    they are called."""
+    added = ["size", "source_size", "weight", "target", "before", "taken"]
+    kept = [c for c in docs.columns if c not in added]
+    # Other columns travel in one struct, where no name can clash.
+    queued, _ = _queue(docs.select("doc_id", "text", "source", F.struct(*(c for c in kept if c != "text")).alias("row")))
     # Sums per bucket place each bucket in its queue, so that no window ever
     # holds a whole source.
     sums = stored(queued.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size")), "mix-buckets")
@@ -72,7 +75,8 @@ def allocate(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: floa
     rows = rows.join(placed, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("bucket") == F.col("of_bucket")))
     rows = rows.withColumn("before", F.col("in_bucket") + F.col("bucket_start"))
     taken = sum((words_in_pass(k) for k in range(1, passes)), words_in_pass(0))
-    return rows.withColumn("taken", taken).select(*docs.columns, "size", "source_size", "weight", "target", "before", "taken")
+    own = (F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in kept)
+    return rows.withColumn("taken", taken).select(*own, *added)
 
 
 def words_in_pass(number: int | Column) -> Column:
@@ -84,13 +88,14 @@ def words_in_pass(number: int | Column) -> Column:
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: float = BUDGET, passes: int = PASSES) -> DataFrame:
     """The mixed corpus in order of virtual finish time, with the columns of
-    ``docs``. A document comes once for every pass that takes it. The last one
-    of a source is cut after the words that fit its target."""
-    rows = allocate(docs, weights, budget, passes).withColumn("pass", F.explode(F.array(*map(F.lit, range(passes)))))
-    rows = rows.withColumn("words", words_in_pass(F.col("pass")))
+    ``docs``. A document comes once for every pass that takes it, and always
+    whole: the one at which a source's target ends is taken if at least half
+    of it fits."""
+    queue = docs.select("doc_id", "text", "source", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
+    rows = allocate(queue, weights, budget, passes).withColumn("pass", F.explode(F.array(*map(F.lit, range(passes)))))
     # A document without words costs nothing and stays in the first pass.
-    rows = rows.filter((F.col("words") > 0) | ((F.col("size") == 0) & (F.col("pass") == 0)))
+    fits = (F.col("size") > 0) & (2 * words_in_pass(F.col("pass")) >= F.col("size"))
+    rows = rows.filter(fits | ((F.col("size") == 0) & (F.col("pass") == 0)))
     finish = (F.col("source_size") * F.col("pass") + F.col("before") + F.col("size")) / F.col("weight")
-    head = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD})"), F.lit(1)), 1, F.greatest(F.col("words"), F.lit(1)).cast("int")), " ")
-    cut = F.when(F.col("words") < F.col("size"), head).otherwise(F.col("text"))
-    return rows.withColumn("text", cut).withColumn("finish", finish).orderBy("finish", "doc_id").select(*docs.columns)
+    own = (F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)
+    return rows.withColumn("finish", finish).orderBy("finish", "doc_id").select(*own)

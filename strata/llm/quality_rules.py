@@ -134,7 +134,8 @@ def judge(docs: DataFrame) -> DataFrame:
     null in either, are held against all sound documents of their language, or
     of the whole table where the language is small or null.
     """
-    counted = stored(text_statistics(docs), "statistics")
+    # Stored with a number for each row, since ids may repeat or be null.
+    counted = stored(text_statistics(docs).withColumn("row_number", F.monotonically_increasing_id()), "statistics")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     counted = counted.withColumn("base_failed", failed)
     sound = counted.filter("not base_failed")
@@ -150,7 +151,7 @@ def judge(docs: DataFrame) -> DataFrame:
     cells = groups.withColumn("cell", F.explode(F.array_distinct(F.array("own", "wider", F.lit("all")))))
     cells = cells.join(groups.select(F.col("own").alias("cell")).distinct(), "cell", "left_semi").withColumn("judged", F.col("own") == F.col("cell"))
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
-    rows = stored(sound.join(cells, same).select("doc_id", "cell", "judged", *(c.alias(n) for n, c in _vector().items())), "vectors")
+    rows = stored(sound.join(cells, same).select("row_number", "cell", "judged", *(c.alias(n) for n, c in _vector().items())), "vectors")
     # Start from medians: the core is what lies near them on every scale.
     middle = rows.groupBy("cell").agg(*(F.percentile_approx(n, 0.5).alias(f"m_{n}") for n in FLOORS))
     spread = sum(((F.col(n) - F.col(f"m_{n}")) / floor) ** 2 for n, floor in FLOORS.items())
@@ -161,7 +162,6 @@ def judge(docs: DataFrame) -> DataFrame:
         near = _distances(rows, _estimate(core))
     # The core understates the spread; the median distance shows by how much.
     scale = near.groupBy("cell").agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / MEDIAN, F.lit(1.0)).alias("scale"))
-    verdicts = near.filter("judged").join(F.broadcast(scale), "cell").select(F.col("doc_id").alias("judged_id"), (F.col("distance") / F.col("scale")).alias("distance"))
-    verdicts = verdicts.groupBy("judged_id").agg(F.max("distance").alias("distance"))
-    out = counted.join(verdicts, F.col("doc_id").eqNullSafe(F.col("judged_id")), "left").drop("judged_id")
+    verdicts = near.filter("judged").join(F.broadcast(scale), "cell").select("row_number", (F.col("distance") / F.col("scale")).alias("distance"))
+    out = counted.join(verdicts, "row_number", "left").drop("row_number")
     return out.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF))

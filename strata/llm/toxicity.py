@@ -32,6 +32,9 @@ FEATURES = 512
 #: Documents of either kind that the classifier is fitted on, at most about.
 SAMPLE = 12_000
 SAMPLE_TASKS = 12
+#: Bytes of text whose features a task of the fit holds at once. It counts all
+#: n-grams, each at some 60 bytes.
+LEARN_BYTES = 1_500_000
 
 
 #: The slot after all features counts the documents.
@@ -151,7 +154,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, prior: float | None =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, rows = np.zeros((2, 1 << BITS), np.int32), [0, 0]
         every = np.arange(1 << BITS)
-        for part in slices(batches):
+        for part in slices(batches, limit=LEARN_BYTES):
             kind = part.column("kind").to_numpy()
             text, slot = _present(words_of(part.column("text")), every)
             for k in (0, 1):
@@ -184,7 +187,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, prior: float | None =
     chosen[slots] = np.arange(len(slots))
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=LEARN_BYTES):
             text, feature = _present(words_of(part.column("text")), chosen)
             ends = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
             found = pa.ListArray.from_arrays(pa.array(ends), pa.array(feature.astype(np.int16)))

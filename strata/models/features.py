@@ -87,6 +87,11 @@ DELIVERY_FEATURES = [
 ]
 
 
+#: What a customer knows when writing a review. Where partners live adds
+#: little to the delivery times and invites overfitting.
+REVIEW_FEATURES = [c for c in PURCHASE_TIME_FEATURES if c not in ("customer_state_code", "same_state_items")] + DELIVERY_FEATURES
+
+
 def order_features(s: Tables) -> DataFrame:
     """One row per Silver order with purchase-time and delivery features."""
     o = drop_lineage(s["orders"])

@@ -22,7 +22,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.models.features import DELIVERY_FEATURES, PURCHASE_TIME_FEATURES, held_out, order_features
+from strata.models.features import PURCHASE_TIME_FEATURES, REVIEW_FEATURES, held_out, order_features
 from strata.operators.lineage import drop_lineage
 from strata.plans.marketplace import Tables
 
@@ -39,13 +39,13 @@ def review_score_model(s: Tables, seed: int = 11) -> Scored:
     """Predict every Silver review's score; metrics hold held-out MSEs."""
     reviews = drop_lineage(s["reviews"]).select("review_id", "order_id", "review_score")
     feats = order_features(s)
-    cols = PURCHASE_TIME_FEATURES + DELIVERY_FEATURES
+    cols = REVIEW_FEATURES
     data = reviews.join(feats.select("order_id", *cols), "order_id", "left").fillna(-1.0, subset=cols)
     data = VectorAssembler(inputCols=cols, outputCol="features").transform(data)
     data = data.withColumn("_held", held_out("review_id"))
     train = data.where(~F.col("_held") & F.col("review_score").isNotNull())
     model = GBTRegressor(
-        featuresCol="features", labelCol="review_score", maxIter=30, maxDepth=4, seed=seed
+        featuresCol="features", labelCol="review_score", maxIter=30, maxDepth=3, seed=seed
     ).fit(train)
     scored = model.transform(data).withColumn(
         "predicted_score", F.least(F.lit(5.0), F.greatest(F.lit(1.0), F.col("prediction")))

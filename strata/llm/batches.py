@@ -8,7 +8,9 @@ all else runs in numpy on whole slices.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import functools
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +19,24 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 8_000_000
 
+Work = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def frees_memory(work: Work) -> Work:
+    """``work`` on a task's batches, after which the worker gives free memory
+    back to the system. Spark keeps workers for later tasks, and what their
+    allocators hold on to would count against the executor all that time."""
+
+    @functools.wraps(work)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+        if trim:
+            trim(0)
+
+    return run
+
 
 class Words(NamedTuple):
     """Words of a slice: ``vocabulary[codes]`` in text order; text i has the

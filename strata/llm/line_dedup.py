@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest as digest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.batches import slices, text_hashes
+from strata.llm.batches import frees_memory, slices, text_hashes
 from strata.llm.storage import stored
 from strata.session import ship_package
 
@@ -60,6 +60,7 @@ def selected(hashes: np.ndarray, words: np.ndarray, least: int = LEAST_WORDS, pa
 def _lines(docs: DataFrame) -> DataFrame:
     """Line hashes and selected fingerprints of every document."""
 
+    @frees_memory
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             hashes, prints, places = [], [], []
@@ -80,6 +81,7 @@ def _runs(matches: DataFrame) -> DataFrame:
     """Each match grown to the longest equal run of lines, as first and last
     line of the later copy."""
 
+    @frees_memory
     def grown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.batches import mix, slices, text_hashes, words_of
+from strata.llm.batches import frees_memory, mix, slices, text_hashes, words_of
 from strata.llm.storage import stored
 from strata.llm.tokens import binary_array
 from strata.session import ship_package
@@ -131,6 +131,7 @@ def likely(estimate: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) ->
 def sketches(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, n_shingles, a 128-bit key of the whole set, and registers."""
 
+    @frees_memory
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             sets = shingle_sets(part.column("text"), size)
@@ -152,6 +153,7 @@ def _register_rows(column: pa.Array) -> np.ndarray:
 def _meetings(sets: DataFrame) -> DataFrame:
     """(doc_id, key) for every key of every set."""
 
+    @frees_memory
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
@@ -166,6 +168,7 @@ def _meetings(sets: DataFrame) -> DataFrame:
 def _likely(pairs: DataFrame, percent: int) -> DataFrame:
     """Pairs whose estimated similarity does not rule them out."""
 
+    @frees_memory
     def pruned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
@@ -185,6 +188,7 @@ def _open(members: DataFrame, *key: str) -> DataFrame:
 def _slot_counts(sets: DataFrame) -> np.ndarray:
     """About how many of the sets hold a shingle, by hash slot."""
 
+    @frees_memory
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
@@ -223,6 +227,7 @@ def prefix_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """
     counts = sets.sparkSession.sparkContext.broadcast(_slot_counts(sets))
 
+    @frees_memory
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
@@ -284,6 +289,7 @@ def _open_pairs(members: DataFrame, sets: DataFrame, percent: int, least: float,
             yield pa.record_batch([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["doc_id", "other"])
             at = to
 
+    @frees_memory
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
@@ -306,6 +312,7 @@ def _open_pairs(members: DataFrame, sets: DataFrame, percent: int, least: float,
 def _shingles(ids: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """The full shingle sets of the documents in ``ids``."""
 
+    @frees_memory
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             sets = shingle_sets(part.column("text"), size)
@@ -321,6 +328,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full sets share at least ``percent`` of their union."""
     sides = pairs.join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("other"), F.col("shingles").alias("theirs")), "other")
 
+    @frees_memory
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []

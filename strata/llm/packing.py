@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.batches import frees_memory
 from strata.llm.storage import stored, tokenizer_bytes
 from strata.llm.tokens import binary_array, encoded
 from strata.session import ship_package
@@ -157,6 +158,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     ship_package(spark)
     model = spark.sparkContext.broadcast(tokenizer_bytes(tokenizer))
 
+    @frees_memory
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = (_pieces(part, ids, bounds, capacity) for part, ids, bounds in encoded(batches, model.value, memory=REMEMBERED, limit=ENCODED_AT_ONCE))
         return _packed(items, capacity, 0, False)
@@ -167,6 +169,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     while left:
         tasks = -(-left // BINS_PER_TASK)
 
+        @frees_memory
         def again(batches: Iterator[pa.RecordBatch], level: int = level, last: bool = tasks == 1) -> Iterator[pa.RecordBatch]:
             return _packed((b.cast(SCHEMA) for b in batches), capacity, level, last)
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from strata.llm.batches import Words, ngram_slots, slices, sums, text_hashes, words_of
+from strata.llm.batches import Words, frees_memory, ngram_slots, slices, sums, text_hashes, words_of
 from strata.llm.storage import stored, widened
 from strata.session import ship_package
 
@@ -151,6 +151,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, prior: float | None =
     sample = pool.join(F.broadcast(known), "doc_id", "left").select(F.explode(kinds).alias("kind"), "text")
     sample = stored(sample.repartition(SAMPLE_TASKS), "sample")
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, rows = np.zeros((2, 1 << BITS), np.int32), [0, 0]
         every = np.arange(1 << BITS)
@@ -186,6 +187,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, prior: float | None =
     chosen = np.full(1 << BITS, -1, np.int64)
     chosen[slots] = np.arange(len(slots))
 
+    @frees_memory
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, limit=LEARN_BYTES):
             text, feature = _present(words_of(part.column("text")), chosen)
@@ -210,6 +212,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     chosen = np.full(1 << BITS, -1, np.int64)
     chosen[model.slots] = np.arange(len(model.slots))
 
+    @frees_memory
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             text, feature = _present(words_of(part.column("text")), chosen)

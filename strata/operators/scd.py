@@ -5,6 +5,7 @@
   range ending at the next version's start (no change detection).
 * ``change_history``: Type 2 with change detection: a row opens a version
   only when its tracked attributes differ from the current version.
+* ``new_versions``: what a batch of such versions adds to a stored history.
 
 All three scale with hot keys: Type 1 is a map-side combined aggregation and
 the others use ``grouped_scan``'s bucketed windows.
@@ -83,3 +84,35 @@ def change_history(
         lead=Lead("_one", "_next"),
     )
     return numbered.withColumn(current_name, F.col("_next").isNull()).drop("_one", "_next")
+
+
+def new_versions(history: DataFrame | None, batch: DataFrame, key: str, attributes: list[str], version: str = "version") -> DataFrame:
+    """Versions that a batch adds to ``history``, numbered from its last ones.
+
+    ``batch`` is the ``change_history`` of the batch's own rows. Neighbours in
+    it differ already, so only its first version of a key can equal the one
+    that is current in ``history``, and is then no change. History rows are
+    never altered: a key's highest version is the current one. NULL is a key.
+    """
+    batch = batch.select(key, version, *attributes)
+    if history is None:
+        return batch
+    current = history.groupBy(F.col(key).alias("_key")).agg(
+        F.max(version).alias("_last"), F.max_by(F.struct(*attributes), version).alias("_held")
+    )
+    first = batch.where(F.col(version) == 1)
+    same = F.lit(True)
+    for a in attributes:
+        same = same & F.col(a).eqNullSafe(F.col(f"_held.{a}"))
+    known = first.join(current, F.col(key).eqNullSafe(F.col("_key"))).select("_key", "_last", same.cast("int").alias("_same"))
+    numbered = batch.join(known, F.col(key).eqNullSafe(F.col("_key")), "left")
+    number = F.col(version) + F.coalesce(F.col("_last") - F.col("_same"), F.lit(0))
+    fresh = numbered.where((F.col(version) > 1) | (F.coalesce("_same", F.lit(0)) == 0))
+    return fresh.select(key, number.cast("int").alias(version), *attributes)
+
+
+def with_current(history: DataFrame, key: str, version: str = "version", current_name: str = "is_current") -> DataFrame:
+    """``history`` with a flag on the highest version of each key."""
+    last = history.groupBy(F.col(key).alias("_key")).agg(F.max(version).alias("_last"))
+    out = history.join(last, F.col(key).eqNullSafe(F.col("_key")))
+    return out.withColumn(current_name, F.col(version) == F.col("_last")).drop("_key", "_last")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions import calendar_attributes as calendar_parts
 from strata.functions import elapsed_days, parse_number, strip
 from strata.operators.lineage import add_lineage, drop_lineage
-from strata.operators.merge import batch_number, merge_latest
+from strata.operators.merge import BATCH, batch_number, merge_batch, merged_table
 from strata.operators.quality import (
     DUPLICATE_PK,
     DUPLICATES,
@@ -28,7 +28,7 @@ from strata.operators.quality import (
     key_conflicts,
 )
 from strata.operators.rows import dedupe_by_key, distinct_rows, file_positions, with_positions
-from strata.operators.scd import change_history
+from strata.operators.scd import change_history, new_versions, with_current
 from strata.operators.sequence import source_bucket
 from strata.plans import analytics as a
 from strata.plans import insights
@@ -70,6 +70,12 @@ def _joined_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.stored_rows(m.sales_dataset(m.silver_tables(spark, data_dir)), path)
 
 
+def _gold(spark: SparkSession, data_dir: str) -> m.Tables:
+    """The ten Gold tables over stored sales rows."""
+    rows = m.business_rows(_joined_once(spark, data_dir), windows=False)
+    return m.gold_tables(m.silver_tables(spark, data_dir), rows)
+
+
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.customer_versions(m.business_rows(_joined_once(spark, data_dir), windows=False))
 
@@ -162,13 +168,11 @@ BUSINESS_COLUMNS = (
 
 
 def business_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the sales rows with their derived columns, and both marts built
-    from these rows; return the sales rows as written."""
-    root = r.work_root(spark, "business_layer")
-    write_parquet(_business(spark, data_dir), f"{root}/sales")
-    rows = spark.read.parquet(f"{root}/sales")
-    write_parquet(m.revenue_mart(rows), f"{root}/revenue_mart")
-    write_parquet(m.kpi_summary(rows), f"{root}/kpi_summary")
+    """Store the Silver tables, the sales rows with their derived columns, and
+    both marts built from these rows; return the sales rows as stored."""
+    layout = _layout(spark, "business_layer")
+    write_layer(m.silver_tables(spark, data_dir), layout.silver)
+    rows = r.business_tables(spark, layout)["sales"]
     running = F.col("running_customer_sales").cast("decimal(18,2)").alias("running_customer_sales")
     return rows.select(*(running if c == "running_customer_sales" else c for c in BUSINESS_COLUMNS))
 
@@ -474,11 +478,9 @@ def dedupe_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def records_processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = m.silver_tables(spark, data_dir)
-    rows = m.business_rows(m.sales_dataset(s), windows=False)
-    gold = m.gold_tables(s, rows)
-    counts = [df.agg(F.count(F.lit(1)).alias("n")) for df in gold.values()]
-    return _union(counts).agg(F.sum("n").cast("bigint").alias("records_processed"))
+    """Rows of all Gold tables, counted while they are written."""
+    written = write_layer(_gold(spark, data_dir), f"{r.work_root(spark, 'records_processed')}/{uuid.uuid4().hex}")
+    return spark.createDataFrame([(sum(written.values()),)], "records_processed bigint")
 
 
 SALES_KEYS = ("order_id", "order_item_id", "payment_sequential", "review_id")
@@ -557,30 +559,50 @@ def order_totals(fact_sales: DataFrame) -> DataFrame:
     )
 
 
-UPSERT_BATCH_ROWS = 50_000
-
+#: Consecutive rows of an export that are merged as one batch.
+BATCH_ROWS = 50_000
 
-def incremental_order_upsert(spark: SparkSession, data_dir: str, batch_rows: int = UPSERT_BATCH_ROWS) -> DataFrame:
-    """Orders merged batch by batch (consecutive rows in file order) into a
-    table keyed by order_id; the latest record of each order wins.
 
-    All batches are merged in one pass ordered by (batch, position), which
-    equals merging them one after another.
-    """
-    orders = m.extract_sources(spark, data_dir, ("orders",))["orders"]
-    positioned = file_positions(orders)
-    batches = positioned.withColumn("_batch", batch_number(F.col("_pos"), batch_rows))
-    merged = merge_latest(None, batches.withColumn("_k", F.struct("_batch", "_pos")), ("order_id",), "_k")
-    return merged.select(*data_columns(orders))
+def _batches(rows: DataFrame, path: str, batch_rows: int) -> list[tuple[int, DataFrame]]:
+    """The rows in batches of consecutive ones. They are cut in one pass and
+    stored by batch, so that each merge reads its own rows only."""
+    cut = file_positions(rows).withColumn(BATCH, batch_number(F.col("_pos"), batch_rows))
+    cut.write.partitionBy(BATCH).parquet(path)
+    stored = rows.sparkSession.read.schema(cut.schema).parquet(path)
+    numbers = sorted(row[0] for row in stored.select(BATCH).distinct().collect())
+    return [(n, stored.where(F.col(BATCH) == n)) for n in numbers]
 
 
-def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type 2 address history per customer_id with change detection."""
+def incremental_order_upsert(spark: SparkSession, data_dir: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
+    """Orders merged batch by batch (consecutive rows in file order) into a
+    stored table keyed by order_id; the latest record of each order wins."""
+    orders = m.extract_sources(spark, data_dir, ("orders",))["orders"]
+    root = f"{r.work_root(spark, 'order_upsert')}/{uuid.uuid4().hex}"
+    batches = _batches(orders, f"{root}/batches", batch_rows)
+    if not batches:
+        return orders.select(*data_columns(orders))
+    for number, batch in batches:
+        merge_batch(f"{root}/orders", batch, number, ("order_id",), "_pos")
+    return merged_table(spark, f"{root}/orders", ("order_id",)).select(*data_columns(orders))
+
+
+def customer_address_history(spark: SparkSession, data_dir: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
+    """Type 2 address history per customer_id with change detection. Batches
+    of consecutive rows are merged into the stored history one after another,
+    each adding the versions that are new."""
     customers = m.extract_sources(spark, data_dir, ("customers",))["customers"]
     cleaned = customers.select(*[strip(c).alias(c) for c in data_columns(customers)], ORD)
     attrs = ["customer_zip_code_prefix", "customer_city", "customer_state"]
-    hist = change_history(cleaned, "customer_id", attrs, [F.col(ORD)], source_bucket(ORD))
-    return hist.select("customer_id", "version", *attrs, "is_current")
+    root = f"{r.work_root(spark, 'address_history')}/{uuid.uuid4().hex}"
+    history = None
+    for number, batch in _batches(cleaned, f"{root}/batches", batch_rows):
+        changes = change_history(batch, "customer_id", attrs, [F.col(ORD)], source_bucket(ORD))
+        added = new_versions(history, changes, "customer_id", attrs)
+        added.write.parquet(f"{root}/history/{BATCH}={number}")
+        history = spark.read.schema(added.schema).parquet(f"{root}/history")
+    if history is None:
+        history = change_history(cleaned, "customer_id", attrs, [F.col(ORD)], source_bucket(ORD))
+    return with_current(history, "customer_id").select("customer_id", "version", *attrs, "is_current")
 
 
 # ------------------------------------------------------------ reports
@@ -625,16 +647,15 @@ def review_score_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold tables conformed to the declared warehouse schemas: the column
-    names, positions and types that result."""
+    """Store the Gold tables in their declared warehouse schemas; report the
+    column names, positions and types as stored."""
     from strata.plans.warehouse import conform_gold
 
-    s = m.silver_tables(spark, data_dir)
-    rows = m.business_rows(m.sales_dataset(s), windows=False)
-    conformed = conform_gold(m.gold_tables(s, rows))
+    root = f"{r.work_root(spark, 'warehouse_schema')}/{uuid.uuid4().hex}"
+    write_layer(conform_gold(_gold(spark, data_dir)), root)
     out = [
         (name, field.name, i + 1, field.dataType.simpleString())
-        for name, df in conformed.items()
+        for name, df in r.read_layer(spark, root, GOLD_TABLES).items()
         for i, field in enumerate(df.schema.fields)
     ]
     return spark.createDataFrame(out, "table_name string, column_name string, position int, spark_type string")
@@ -727,8 +748,7 @@ def review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the star schema, then check its keys and references."""
     root = f"{r.work_root(spark, 'gold_integrity')}/{uuid.uuid4().hex}"
-    rows = m.business_rows(_joined_once(spark, data_dir), windows=False)
-    gold = m.gold_tables(m.silver_tables(spark, data_dir), rows)
+    gold = _gold(spark, data_dir)
     checked = [n for n in GOLD_TABLES if n.startswith(("dim_", "fact_")) and n != "dim_geolocation"]
     write_layer({n: gold[n] for n in checked}, root)
     return insights.gold_integrity(r.read_layer(spark, root, checked))

@@ -142,6 +142,15 @@ def business_layer(spark: SparkSession, layout: Layout) -> DataFrame:
     return stored_rows(m.business_rows(joined), layout.path("business", "sales"))
 
 
+def business_tables(spark: SparkSession, layout: Layout) -> m.Tables:
+    """All tables that reports start from, as stored: Silver as it is, the
+    business sales rows, and both marts built from these rows."""
+    rows = business_layer(spark, layout)
+    marts = {"revenue_mart": m.revenue_mart(rows), "kpi_summary": m.kpi_summary(rows)}
+    write_layer(marts, layout.business)
+    return {**read_layer(spark, layout.silver, CONTRACTS), "sales": rows, **read_layer(spark, layout.business, marts)}
+
+
 def gold_layer(spark: SparkSession, layout: Layout) -> dict[str, int]:
     s = read_layer(spark, layout.silver, CONTRACTS)
     rows = business_layer(spark, layout)

@@ -102,6 +102,11 @@ def extract_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every source column, to judge a delivery before it is loaded."""
+    return m.profile_sources(m.extract_sources(spark, data_dir))
+
+
 def bronze_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the Bronze layer (replacing the last one); report what it holds."""
     layout = _layout(spark, "bronze_layer")

@@ -17,6 +17,7 @@ from strata.functions.text import sql_name
 from strata.operators.columns import standardize_columns
 from strata.operators.joins import check_sizes, frequent_keys, lookup_join
 from strata.operators.lineage import LINEAGE_COLUMNS, add_lineage, drop_lineage
+from strata.operators.profile import profile_columns
 from strata.operators.quality import Validated, validate
 from strata.operators.scd import scd_type1, scd_type2
 from strata.operators.sequence import RunningSum, grouped_scan, source_bucket, time_bucket
@@ -128,21 +129,27 @@ def validation_counts(results: dict[str, Validated]) -> DataFrame:
 # ----------------------------------------------------------------- silver
 
 
+def converted(name: str, dtype: str, contract: TableContract) -> Column | None:
+    """The time or number that cleaning makes of a column; None if it makes none."""
+    if name in contract.decimals:
+        return _to_number(name, dtype, "decimal(18,2)")
+    if name in contract.doubles:
+        return _to_number(name, dtype, "double")
+    if dtype == "string" and is_timestamp_column(name, contract):
+        return parse_timestamp(name)
+    return None
+
+
 def clean_table(df: DataFrame, contract: TableContract) -> DataFrame:
     """Standard names, stripped text, parsed times and numbers, in one projection."""
     df = standardize_columns(df)
     exprs = []
     for name, dtype in df.dtypes:
-        if name == ORD or not (name in contract.decimals or name in contract.doubles or dtype == "string"):
-            exprs.append(F.col(name))
-        elif name in contract.decimals:
-            exprs.append(_to_number(name, dtype, "decimal(18,2)").alias(name))
-        elif name in contract.doubles:
-            exprs.append(_to_number(name, dtype, "double").alias(name))
-        elif is_timestamp_column(name, contract):
-            exprs.append(parse_timestamp(name).alias(name))
+        typed = None if name == ORD else converted(name, dtype, contract)
+        if typed is not None:
+            exprs.append(typed.alias(name))
         else:
-            exprs.append(strip(name).alias(name))
+            exprs.append(strip(name).alias(name) if dtype == "string" else F.col(name))
     return df.select(*exprs)
 
 
@@ -165,6 +172,14 @@ def silver_tables(spark: SparkSession, data_dir: str, names: tuple[str, ...] | N
     return silver_from_raw(extract_sources(spark, data_dir, names))
 
 
+def profile_sources(raw: Tables) -> DataFrame:
+    """A profile of every column of raw tables, with the number of values that
+    cleaning would turn into NULL."""
+    tables = {n: df.drop(ORD) for n, df in raw.items()}
+    typed = {n: {c: converted(c, kind, CONTRACTS[n]) for c, kind in df.dtypes} for n, df in tables.items()}
+    return profile_columns(tables, {n: {c: e for c, e in found.items() if e is not None} for n, found in typed.items()})
+
+
 # ------------------------------------------------------------------ sales
 
 SALES_COLUMNS = (

@@ -31,9 +31,12 @@ from strata.operators.rows import dedupe_by_key, distinct_rows, file_positions,
 from strata.operators.scd import change_history, new_versions, with_current
 from strata.operators.sequence import source_bucket
 from strata.plans import analytics as a
+from strata.plans import cities
+from strata.plans import corrections
 from strata.plans import insights
 from strata.plans import marketplace as m
 from strata.plans import run as r
+from strata.plans import forecast
 from strata.plans.contracts import CONTRACTS, GOLD_TABLES
 from strata.operators.joins import lookup_join
 from strata.sinks.writers import read_rejects, write_layer, write_parquet, write_rejects
@@ -235,6 +238,25 @@ def etl_from_sources(spark: SparkSession, sources: dict[str, Source], layout: r.
     return spark.createDataFrame(rows, "table_name string, column_name string, row_count bigint, non_null bigint")
 
 
+def repair_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A whole run, then the rejected addresses that their zip prefixes can fill in."""
+    root = f"{r.work_root(spark, 'repair_addresses')}/{uuid.uuid4().hex}"
+    layout = r.Layout(root)
+    r.run_etl(spark, data_dir, layout, "run-1", PIPELINE_NAME, load_warehouse=False)
+    return corrections.repair_addresses(spark, layout)
+
+
+def unify_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store customers, sellers and geolocation with one spelling per city;
+    report the cities."""
+    root = f"{r.work_root(spark, 'unify_cities')}/{uuid.uuid4().hex}"
+    write_layer(m.silver_tables(spark, data_dir, tuple(cities.PLACES)), f"{root}/silver")
+    silver = r.read_layer(spark, f"{root}/silver", cities.PLACES)
+    spellings = r.stored_rows(cities.city_spellings(silver), f"{root}/spellings")
+    write_layer(cities.with_one_spelling(silver, spellings), f"{root}/unified")
+    return cities.unified_cities(spellings).drop("name")
+
+
 def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write five raw tables with lineage twice; the second write replaces the first."""
     root = r.work_root(spark, "sink_parquet")
@@ -771,3 +793,11 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipping_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.shipping_distance(_silver(spark, data_dir, "order_items", "orders", "customers", "sellers", "geolocation"))
+
+
+#: First day of the weeks that ``demand_forecast`` covers.
+FORECAST_FROM = dt.date(2023, 7, 3)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, first_day: dt.date = FORECAST_FROM) -> DataFrame:
+    return forecast.demand_forecast(_silver(spark, data_dir, "order_items", "orders", "products"), first_day)

@@ -107,10 +107,12 @@ def bronze_layer(
     return write_layer(m.bronze(raw, pipeline_name, load_timestamp), layout.bronze)
 
 
-def validation_layer(spark: SparkSession, layout: Layout) -> tuple[dict[str, m.Validated], int]:
-    """Validate Bronze, write each table's reject sets (replacing earlier
-    ones), and return the results and the number of rejected rows."""
-    bronze = {n: with_source_order(df, LINEAGE_COLUMNS) for n, df in read_layer(spark, layout.bronze, CONTRACTS).items()}
+def validation_layer(spark: SparkSession, layout: Layout, tables: m.Tables | None = None) -> tuple[dict[str, m.Validated], int]:
+    """Validate Bronze (or the given tables of it), write each table's reject
+    sets (replacing earlier ones), and return the results and the number of
+    rejected rows."""
+    tables = tables or read_layer(spark, layout.bronze, CONTRACTS)
+    bronze = {n: with_source_order(df, LINEAGE_COLUMNS) for n, df in tables.items()}
     warn_missing_columns(spark, bronze)
     results = m.validate_all(bronze)
 
@@ -179,6 +181,16 @@ def warehouse_counts(spark: SparkSession, layout: Layout) -> dict[str, tuple[int
     return run_concurrently(count)
 
 
+def refresh_layers(spark: SparkSession, layout: Layout, changed: m.Tables) -> None:
+    """Bring rejects, Silver, Gold and the warehouse up to date after a change
+    to some Bronze tables; other tables keep their Silver rows and rejects."""
+    results, _ = validation_layer(spark, layout, changed)
+    silver_layer(results, layout)
+    gold_layer(spark, layout)
+    if layout.warehouse_url:
+        warehouse_load(spark, layout)
+
+
 def record_run(record: DataFrame, layout: Layout) -> None:
     if layout.audit_in_warehouse:
         append_jdbc(record, layout.warehouse_url, AUDIT_TABLE, layout.warehouse_properties)

@@ -21,6 +21,12 @@ from strata.sources.tables import ORD
 JDBC_BATCH_ROWS = 20_000
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any store Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def write_counted(df: DataFrame, writer) -> int:
     """Run ``writer(observed_df)`` and return the number of rows written."""
     obs = Observation(f"rows_{uuid.uuid4().hex}")

@@ -3,8 +3,9 @@
 Common words such as articles mark natural text. Each one opens a signature:
 itself and the content words that follow it. A document's fingerprint is the
 set of its signatures, so shared prose gives shared signatures wherever it
-stands in the document. Two fingerprints are compared by Jaccard similarity;
-their set sizes alone bound it, which prunes most comparisons.
+stands in the document. Two fingerprints are compared by Jaccard similarity.
+Set sizes alone bound it, so fingerprints are dealt into partitions by length,
+and only those of one partition or the next meet.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.batches import mix, slices, text_hashes, words_of
+from strata.llm.batches import frees_memory, mix, slices, text_hashes, words_of
+from strata.llm.near_dup import PERCENT, rarest, slot_counts
+from strata.llm.storage import stored
 from strata.session import ship_package
 
 #: Common words that open a chain, in English, German, French and Spanish.
@@ -107,6 +110,69 @@ def fingerprint(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(marked, "doc_id long, n_chars long, fingerprint string")
 
 
+def length_partition(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Partition of fingerprints by length, such that two of which one has
+    ``percent`` of the other's length are at most one partition apart."""
+    return np.floor(np.log(sizes) / np.log(100 / percent) + 1e-9).astype(np.int32)
+
+
+def alike(prints: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Pairs of different fingerprints that share ``percent`` (below 100) of
+    their union: class_a, class_b and likeness.
+
+    Documents with one fingerprint form a class, named by the md5 of that
+    fingerprint, and are compared as one. Within a partition only classes that
+    share one of their rarest signatures meet, so no pair is missed. Texts
+    without a word have no signature and are alike to none; null fingerprints
+    are left out.
+    """
+    ship_package(prints.sparkSession)
+    named = prints.filter(F.col("fingerprint") != "").select(F.md5("fingerprint").alias("class"), "fingerprint")
+    classes = stored(named.groupBy("class").agg(F.first("fingerprint").alias("fingerprint")), "fingerprint-classes")
+
+    @frees_memory
+    def wide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [decode(f).astype(np.uint64).tobytes() for f in batch.column("fingerprint").to_pylist()]
+            yield pa.record_batch([pa.array(held, pa.binary())], names=["shingles"])
+
+    counts = prints.sparkSession.sparkContext.broadcast(slot_counts(classes.select("fingerprint").mapInArrow(wide, "shingles binary")))
+
+    @frees_memory
+    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                sets = [decode(f).astype(np.uint64) for f in batch.column("fingerprint").to_pylist()]
+                rare = [rarest(s, counts.value, percent) for s in sets]
+                owner = np.repeat(np.arange(len(rare)), [len(r) for r in rare])
+                size = np.array([len(s) for s in sets])[owner]
+                columns = [np.concatenate(rare).view(np.int64), length_partition(size, percent), size, np.concatenate([np.arange(len(r)) for r in rare])]
+                yield pa.record_batch([*map(pa.array, columns), batch.column("class").take(pa.array(owner))], names=["signature", "part", "size", "place", "class"])
+
+    rows = stored(classes.mapInArrow(heads, "signature long, part int, size long, place long, class string"), "rare-signatures")
+    larger = rows.select("signature", "part", F.col("size").alias("size_b"), F.col("place").alias("place_b"), F.col("class").alias("class_b"))
+    smaller = rows.withColumnRenamed("class", "class_a").withColumn("part", F.explode(F.array("part", F.col("part") + 1)))
+    size, other = F.col("size"), F.col("size_b")
+    met = (
+        ((size < other) | ((size == other) & (F.col("class_a") < F.col("class_b"))))
+        & (100 * size >= percent * other)
+        # What follows the first shared signature must be enough for the overlap.
+        & (F.least(size - F.col("place"), other - F.col("place_b")) * (100 + percent) >= percent * (size + other))
+    )
+    pairs = smaller.join(larger, ["signature", "part"]).filter(met).select("class_a", "class_b").distinct()
+
+    @frees_memory
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = (batch.column(c).to_pylist() for c in ("print_a", "print_b"))
+            found = pa.array([likeness(decode(a), decode(b), percent / 100) for a, b in zip(*sides)], pa.float64())
+            yield pa.record_batch([batch.column("class_a"), batch.column("class_b"), found], names=["class_a", "class_b", "likeness"])
+
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("class").alias(f"class_{side}"), F.col("fingerprint").alias(f"print_{side}")), f"class_{side}")
+    return pairs.mapInArrow(compared, "class_a string, class_b string, likeness double").filter(F.col("likeness") >= percent / 100)
+
+
 def _chains(docs: DataFrame, parts: int) -> DataFrame:
     """Documents dealt into ranges of doc_id, each range in descending order
     and closed by a guest: the first document of the range after it. Columns:

@@ -185,7 +185,7 @@ def _open(members: DataFrame, *key: str) -> DataFrame:
     return members.join(groups.filter("low < high").drop("low", "high"), list(key))
 
 
-def _slot_counts(sets: DataFrame) -> np.ndarray:
+def slot_counts(sets: DataFrame) -> np.ndarray:
     """About how many of the sets hold a shingle, by hash slot."""
 
     @frees_memory
@@ -225,7 +225,7 @@ def prefix_pairs(sets: DataFrame, percent: int) -> DataFrame:
     and do not meet. Where one component holds most sets with a shingle, only
     the others are paired with it.
     """
-    counts = sets.sparkSession.sparkContext.broadcast(_slot_counts(sets))
+    counts = sets.sparkSession.sparkContext.broadcast(slot_counts(sets))
 
     @frees_memory
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from collections import Counter, defaultdict
 
 import pytest
@@ -66,6 +67,11 @@ def test_erased_persons_never_were(spark, data_root, tmp_path, folder):
     same_tables(spark, layout, expected)
     for path in tmp_path.joinpath("run").rglob("*.csv"):
         assert not any(i in path.read_text() for i in accounts | orders), path
+    packed = list(tmp_path.joinpath("run").rglob("*.csv.gz"))
+    assert packed
+    for path in packed:
+        text = gzip.decompress(path.read_bytes()).decode()
+        assert not any(i in text for i in accounts | orders), path
 
 
 def test_erasure_that_stopped_loses_no_row(spark, data_root, tmp_path, monkeypatch):

@@ -213,3 +213,18 @@ def test_stored_validation_gives_same_results(spark, odd, tmp_path):
     assert stored.counts.first() == plain.counts.first()
     assert stored.rejects.exceptAll(plain.rejects).isEmpty() and plain.rejects.exceptAll(stored.rejects).isEmpty()
     assert stored.valid.exceptAll(plain.valid).isEmpty() and plain.valid.exceptAll(stored.valid).isEmpty()
+
+
+def test_first_copies_carry_one_value_per_group(spark):
+    """Every aggregate is shuffled with its group, so there is one for the
+    first copy, whatever it carries."""
+    from strata.operators.quality import first_copies
+
+    rows = [("a", 2, "late", None), ("a", 1, None, "x"), (None, 3, "only", "y")]
+    df = spark.createDataFrame(rows, "v string, r int, one string, two string").selectExpr("v", "one", "two", "struct(0 as f, r) as _ord")
+    found = first_copies(df, ("one", "two"))
+    got = sorted(((r.v, r._ord.r, r._copies, r.one, r.two) for r in found.collect()), key=repr)
+    # The first copy's own values, NULL or not.
+    assert got == [("a", 1, 2, None, "x"), (None, 3, 1, "only", "y")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("min(") == 1 and "min_by(" not in plan

@@ -64,3 +64,11 @@ def test_rejects_of_a_clean_table_read_as_no_rows(spark, tmp_path):
     write_rejects(none, str(tmp_path / "clean"))
     back = read_rejects(spark, str(tmp_path / "clean"), none.columns)
     assert back.columns == ["a", "reject_reason"] and back.count() == 0
+
+
+def test_written_tables_are_packed_tightly(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("concat('customer ', id % 100) name", "'nulls' reject_reason")
+    write_rejects(rows, str(tmp_path / "rejects"))
+    assert sum(f.stat().st_size for f in (tmp_path / "rejects").rglob("*.csv*")) < 50_000
+    write_parquet(rows, str(tmp_path / "table"))
+    assert list((tmp_path / "table").glob("*.zstd.parquet"))

@@ -5,10 +5,11 @@ buckets by hash; each bucket keeps a compressed register of its smallest
 value: the number of leading zeros and a few mantissa bits. Documents that
 share a band of registers meet. First each is compared with one leader of the
 band, the document that meets most others, so large groups of copies cost one
-comparison per member. Then all pairs that met and are not connected yet are
-settled, the likeliest first; where many documents meet, only those that share
-one of their rarest shingles are paired. The register match rate, corrected for
-chance collisions, rules out most pairs; the rest are compared on full sets.
+comparison per member. Then very likely pairs that met and are not connected
+yet are settled, and last all documents that met others outside their group:
+these are paired if they share one of their rarest shingles. The register match
+rate, corrected for chance collisions, rules out most pairs; the rest are
+compared on full sets.
 """
 
 from __future__ import annotations
@@ -34,11 +35,12 @@ MANTISSA_BITS = 10
 SLACK = 6.0
 #: The estimate never rules out pairs with a smaller set.
 ESTIMATE_FROM = 64
-#: Estimates down to which open pairs are compared, step by step: links found
-#: in one step connect most pairs of the next.
-STEPS = (0.85, 0.7, 0.0)
+#: Estimate from which open pairs are compared at once. Many documents that are
+#: less alike can meet under one key, as copies of a form do; pairing them all
+#: would cost the square of their number.
+VERY_LIKELY = 0.85
 #: Documents under one key that a single task compares with each other; more
-#: are compared by their rarest shingles.
+#: are compared by their rarest shingles only.
 CROWD = 500
 #: Shingles are counted in so many hash slots, as a power of two.
 SLOT_BITS = 18
@@ -258,10 +260,10 @@ def prefix_pairs(sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.least("doc_id", "other_doc_id").alias("doc_id"), F.greatest("doc_id", "other_doc_id").alias("other")).distinct()
 
 
-def _open_pairs(members: DataFrame, sets: DataFrame, percent: int, least: float, below: float) -> DataFrame:
-    """Likely pairs of documents that meet under a key of at most CROWD
-    documents, are in different components and have an estimate from ``least``
-    to under ``below``. ``members`` has key, doc_id and component_id."""
+def _open_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Very likely pairs of documents that meet under a key of at most CROWD
+    documents and are in different components. ``members`` has key, doc_id and
+    component_id."""
     groups = _open(members, "key").filter(F.col("members") <= CROWD).drop("members")
     rows = groups.join(sets.select("doc_id", "n_shingles", "registers"), "doc_id").repartition("key").sortWithinPartitions("key")
 
@@ -284,7 +286,7 @@ def _open_pairs(members: DataFrame, sets: DataFrame, percent: int, least: float,
             keep = ((keys[a] == keys[b]) & (bands <= band[a][:, None])).sum(axis=1) == 1
             a, b = a[keep], b[keep]
             estimate = similarity_estimate(packed[a], packed[b])
-            keep = (estimate >= least) & (estimate < below) & likely(estimate, n[a], n[b], percent)
+            keep = (estimate >= VERY_LIKELY) & likely(estimate, n[a], n[b], percent)
             x, y = doc[a[keep]], doc[b[keep]]
             yield pa.record_batch([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["doc_id", "other"])
             at = to
@@ -411,17 +413,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
         """Documents under every key, with their component so far."""
         return met.select("key", "doc_id").join(joined, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
-    crowd = _open(members(), "key").filter(F.col("members") > CROWD).select("doc_id", "component_id").distinct()
-    crowd = stored(full.join(crowd, "doc_id"), "crowd")
-    if not crowd.isEmpty():
-        links = links.unionByName(settled(prefix_pairs(crowd, percent)))
+    found = stored(_confirmed(_open_pairs(members(), sets, percent), full, percent), "links")
+    if not found.isEmpty():
+        links = links.unionByName(found)
         joined = components(links)
-    for least, below in zip(STEPS, (2.0, *STEPS)):
-        pairs = stored(_open_pairs(members(), sets, percent, least, below), "open-pairs")
-        found = stored(_confirmed(pairs, full, percent), "links")
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            joined = components(links)
+    apart = _open(members(), "key").select("doc_id", "component_id").distinct()
+    apart = stored(full.join(apart, "doc_id"), "apart")
+    if not apart.isEmpty():
+        joined = components(links.unionByName(settled(prefix_pairs(apart, percent))))
     classes = sets.select(*key, "doc_id").join(joined, "doc_id", "left").select(*key, F.coalesce("component_id", "doc_id").alias("component_id"))
     out = rows.select("doc_id", *key).join(classes, key, "left")
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id"))

@@ -63,3 +63,19 @@ def test_crowded_keys_give_the_same_groups(spark, monkeypatch):
                 low, high = sorted((component[i], component[j]))
                 component = [low if c == high else c for c in component]
     assert got == dict(enumerate(component))
+
+
+def test_unlike_texts_of_one_form_are_not_all_compared(spark, monkeypatch):
+    """Invented short texts that share half their words with all others."""
+    form = [f"form{k}" for k in range(35)]
+    texts = [" ".join([*form, *(f"own{i}x{k}" for k in range(20))]) for i in range(400)]
+    compared, confirmed = [], near_dup._confirmed
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return confirmed(pairs, sets, percent)
+
+    monkeypatch.setattr(near_dup, "_confirmed", counted)
+    found = near_dup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert found.filter("kept").count() == len(texts)
+    assert sum(compared) < 35 * len(texts)

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.batches import mix
+from strata.llm.batches import frees_memory
 from strata.llm.storage import tokenizer_bytes
 from strata.llm.tokens import END_ID, binary_array, encoded
 from strata.session import ship_package
@@ -28,6 +28,8 @@ ROUNDS = 8
 FREQUENT = 24
 #: Slots that pairs are counted in: few enough to stay in a core's cache.
 TABLE_BITS = 17
+#: Bytes of text that a task encodes at once.
+ENCODED_AT_ONCE = 4_000_000
 
 BLOCK = (
     "part int, part_start long, n_ids long, doc_ids array<long>, starts binary,"
@@ -125,6 +127,33 @@ def document_ids(block: dict, number: int) -> np.ndarray:
     return expand(symbols[a:b], rules, first)
 
 
+def blocks(batches: Iterator[pa.RecordBatch], model: str, part: int) -> Iterator[pa.RecordBatch]:
+    """The blocks of one written part, as rows of BLOCK."""
+    done = 0
+    held: list[tuple[list, np.ndarray, np.ndarray]] = []
+    size = 0
+
+    def flush() -> pa.RecordBatch:
+        ids = np.concatenate([x[1] for x in held])
+        sizes = np.concatenate([np.diff(x[2]) for x in held])
+        starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+        symbols, rules, first = compress(ids)
+        lengths = expansion_lengths(rules, first)
+        doc_ids = [i for x in held for i in x[0]]
+        row = [part, done, len(ids), doc_ids, starts.tobytes(), first, rules.tobytes(), lengths.tobytes(), symbols.tobytes()]
+        return pa.record_batch([pa.array([v], f.type) for v, f in zip(row, BLOCK_SCHEMA)], schema=BLOCK_SCHEMA)
+
+    for batch, ids, bounds in encoded(batches, model, limit=ENCODED_AT_ONCE):
+        # A column would keep the whole batch, texts included, in memory.
+        held.append((batch.column("doc_id").to_pylist(), ids, bounds))
+        size += len(ids)
+        if size >= BLOCK_IDS:
+            yield flush()
+            done, held, size = done + size, [], 0
+    if held:
+        yield flush()
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None) -> None:
     """Write the ids of all documents to ``path`` in ascending doc_id order.
 
@@ -135,31 +164,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
     ship_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(tokenizer_bytes(tokenizer))
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, done = TaskContext.get().partitionId(), 0
-        held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
-        size = 0
-
-        def flush() -> pa.RecordBatch:
-            ids = np.concatenate([x[1] for x in held])
-            sizes = np.concatenate([np.diff(x[2]) for x in held])
-            starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-            symbols, rules, first = compress(ids)
-            lengths = expansion_lengths(rules, first)
-            doc_ids = [i for x in held for i in x[0].to_pylist()]
-            row = [part, done, len(ids), doc_ids, starts.tobytes(), first, rules.tobytes(), lengths.tobytes(), symbols.tobytes()]
-            return pa.record_batch([pa.array([v], f.type) for v, f in zip(row, BLOCK_SCHEMA)], schema=BLOCK_SCHEMA)
-
-        for batch, ids, bounds in encoded(batches, model.value):
-            held.append((batch.column("doc_id"), ids, bounds))
-            size += len(ids)
-            if size >= BLOCK_IDS:
-                yield flush()
-                done, held, size = done + size, [], 0
-        if held:
-            yield flush()
+    @frees_memory
+    def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from blocks(batches, model.value, TaskContext.get().partitionId())
 
-    docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").orderBy("doc_id", "text").mapInArrow(blocks, BLOCK).write.parquet(path)
+    docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").orderBy("doc_id", "text").mapInArrow(written, BLOCK).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -173,6 +182,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("part", F.coalesce(F.sum("part_ids").over(before), F.lit(0)).alias("before"))
 
+    @frees_memory
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):

@@ -228,3 +228,15 @@ def test_first_copies_carry_one_value_per_group(spark):
     assert got == [("a", 1, 2, None, "x"), (None, 3, 1, "only", "y")]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("min(") == 1 and "min_by(" not in plan
+
+
+def test_stored_validation_shuffles_no_whole_row_again(spark, tmp_path):
+    """With few repeated keys and copies, only the grouping moves whole rows."""
+    rows = [("a", "x"), ("a", "x"), ("b", "y"), ("b", "z"), ("b", "z"), (None, "n"), (None, "m"), ("c", None), ("d", "w")]
+    df = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "k string, v string, r long").selectExpr("k", "v", "struct(0 as f, r) as _ord")
+    plain = validate(df, "t", key=("k",), critical=("v",))
+    stored = validate(df, "t", key=("k",), critical=("v",)).store(str(tmp_path / "t"))
+    for a, b in ((stored.valid, plain.valid), (stored.rejects, plain.rejects)):
+        assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+    assert sorted(r._ord.r for r in stored.valid.collect()) == [0, 2, 5, 8]
+    assert "hashpartitioning" not in stored.valid._jdf.queryExecution().executedPlan().toString()

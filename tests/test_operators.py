@@ -240,3 +240,12 @@ def test_stored_validation_shuffles_no_whole_row_again(spark, tmp_path):
         assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
     assert sorted(r._ord.r for r in stored.valid.collect()) == [0, 2, 5, 8]
     assert "hashpartitioning" not in stored.valid._jdf.queryExecution().executedPlan().toString()
+
+
+def test_valid_rows_of_a_keyed_table_are_shuffled_once(spark):
+    rows = [("a", "x"), ("a", "x"), ("b", None), ("b", "z"), ("b", "y"), (None, "n"), (None, "m")]
+    df = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "k string, v string, r long").selectExpr("k", "v", "struct(0 as f, r) as _ord")
+    valid = validate(df, "t", key=("k",), critical=("v",)).valid
+    assert sorted(r._ord.r for r in valid.collect()) == [0, 3, 5]
+    assert valid._jdf.queryExecution().sparkPlan().toString().count("partial_min_by") == 1
+    assert "count(1)" not in valid._jdf.queryExecution().optimizedPlan().toString()

@@ -17,10 +17,12 @@ from strata.plans.marketplace import Tables
 
 def order_items_summary(s: Tables) -> DataFrame:
     items = drop_lineage(s["order_items"])
+    # Sets keep one row per order in the shuffle; distinct counts of two
+    # columns would send each item three times.
     return items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_items"),
-        F.count_distinct("seller_id").alias("n_sellers"),
-        F.count_distinct("product_id").alias("n_products"),
+        F.size(F.collect_set("seller_id")).alias("n_sellers"),
+        F.size(F.collect_set("product_id")).alias("n_products"),
         F.sum("price").cast("double").alias("items_price"),
         F.sum("freight_value").cast("double").alias("items_freight"),
     )

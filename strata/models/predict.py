@@ -6,12 +6,14 @@
   time, of whether an order will arrive after its estimated date.
 
 Both train only on rows outside the held-out split and report the held-out
-error next to a naive baseline.
+error next to a naive baseline. Training, testing and scoring each read the
+features; ``keep`` may store these rows, so that they are joined only once.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
@@ -28,6 +30,8 @@ from strata.plans.marketplace import Tables
 
 log = logging.getLogger(__name__)
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 @dataclass
 class Scored:
@@ -35,12 +39,12 @@ class Scored:
     metrics: dict
 
 
-def review_score_model(s: Tables, seed: int = 11) -> Scored:
+def review_score_model(s: Tables, seed: int = 11, keep: Keep = lambda rows: rows) -> Scored:
     """Predict every Silver review's score; metrics hold held-out MSEs."""
     reviews = drop_lineage(s["reviews"]).select("review_id", "order_id", "review_score")
     feats = order_features(s)
     cols = REVIEW_FEATURES
-    data = reviews.join(feats.select("order_id", *cols), "order_id", "left").fillna(-1.0, subset=cols)
+    data = keep(reviews.join(feats.select("order_id", *cols), "order_id", "left").fillna(-1.0, subset=cols))
     data = VectorAssembler(inputCols=cols, outputCol="features").transform(data)
     data = data.withColumn("_held", held_out("review_id"))
     train = data.where(~F.col("_held") & F.col("review_score").isNotNull())
@@ -62,11 +66,11 @@ def review_score_model(s: Tables, seed: int = 11) -> Scored:
     return Scored(scored.select("review_id", "predicted_score"), metrics)
 
 
-def late_delivery_model(s: Tables, seed: int = 13) -> Scored:
+def late_delivery_model(s: Tables, seed: int = 13, keep: Keep = lambda rows: rows) -> Scored:
     """Probability that each Silver order arrives after its estimated date,
     from facts known at purchase time; trained on delivered orders."""
-    feats = order_features(s)
     cols = PURCHASE_TIME_FEATURES
+    feats = keep(order_features(s).select("order_id", "late_label", *cols))
     data = VectorAssembler(inputCols=cols, outputCol="features").transform(feats)
     data = data.withColumns(
         {"_held": held_out("order_id"), "label": F.col("late_label").cast("double")}

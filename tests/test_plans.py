@@ -32,3 +32,17 @@ def test_plan_is_native_and_keyed(spark, data_root, name):
     for op in FORBIDDEN:
         assert op not in plan, f"{name} uses {op}"
     assert "FileScan parquet" in plan or "Scan parquet" in plan
+
+
+def test_sales_rows_leave_unused_columns_behind(spark, data_root):
+    plan = jobs.fact_sales(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "review_score" in plan
+    for unused in ("review_comment_message", "review_creation_date", "order_estimated_delivery_date"):
+        assert unused not in plan
+
+
+@pytest.mark.parametrize("name", ["review_score_model", "late_delivery_model"])
+def test_models_score_stored_features(spark, data_root, name):
+    """Training reads its rows many times; the joins behind them run once."""
+    files = getattr(jobs, name)(spark, f"{data_root}/sf0.001").inputFiles()
+    assert files and all("/features/" in f for f in files)

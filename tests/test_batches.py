@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from strata.operators.merge import merge_batch, merged_table
-from strata.operators.scd import new_versions, with_current
+from strata.operators.scd import new_versions, rows_of_keys, with_current
 from strata.plans import jobs
 from strata.plans import run as r
 from strata.plans.contracts import CONTRACTS
@@ -38,6 +38,14 @@ def test_new_versions_continue_the_history(spark):
     assert {tuple(x)[:3] for x in current.collect()} == {("a", 3, "y"), ("b", 2, "y"), ("c", 1, "x"), (None, 1, "x")}
 
 
+def test_merging_moves_only_rows_of_the_batch(spark):
+    history = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), (None, 1)], "id string, version int")
+    batch = spark.createDataFrame([("a",), ("a",), (None,), ("c",)], "id string")
+    found = rows_of_keys(history, batch, "id")
+    assert sorted(map(tuple, found.collect()), key=repr) == [("a", 1), ("a", 2), (None, 1)]
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("job", [jobs.incremental_order_upsert, jobs.customer_address_history])
 def test_any_split_gives_the_same_table(spark, odd, job):
     raw = {jobs.incremental_order_upsert: "shop_orders", jobs.customer_address_history: "shop_customers"}[job]
